@@ -7,9 +7,10 @@ fields run to the next space. Empty values (including ``""``) are null, fields
 past the eleventh are dropped and missing ones are null. Everything stays text.
 
 The split is one regular expression pass per line, done on the JVM: the line is
-rewritten into its field values joined by NUL characters and then split. Lines
-that already contain a NUL character take a slower but equally exact path that
-extracts each field on its own.
+rewritten into its field values joined by NUL characters and then split. A line
+that already holds a NUL is escaped first (``\\x01`` becomes ``\\x01\\x03`` and
+NUL becomes ``\\x01\\x02``), which changes no field boundary, and its fields are
+unescaped after the split.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ _FIELD = r'(?:"(.*?)"(?= |\z)|([^ ]*))'
 # A whole line: the first field, up to ten more, then anything (dropped).
 LINE_PATTERN = "(?s)^" + _FIELD + "".join("(?: " + _FIELD + ")?" for _ in LOG_FIELDS[1:]) + ".*"
 _SEP = "\u0000"
+_ESC = "\u0001"
 _REPLACEMENT = _SEP.join(f"${2 * i + 1}${2 * i + 2}" for i in range(len(LOG_FIELDS)))
 
 # The bracketed time field, for example [15/Jan/2024:08:00:00.
@@ -36,23 +38,37 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def has_nul(line: Column | str) -> Column:
+    """True for a line that holds a NUL character and needs escaping."""
+    return F.instr(_col(line), _SEP) > 0
+
+
 def split_fields(line: Column | str) -> Column:
-    """Array of the eleven field values of a raw line (empty string for null)."""
+    """Array of the field values of a raw line, eleven entries, empty string for none.
+
+    Values of a line that held a NUL are still escaped; :func:`field_columns`
+    undoes that.
+    """
     line = _col(line)
-    fast = F.split(F.regexp_replace(line, F.lit(LINE_PATTERN), F.lit(_REPLACEMENT)), "\\x00")
-    slow = F.array(*[
-        F.concat(
-            F.regexp_extract(line, LINE_PATTERN, 2 * i + 1),
-            F.regexp_extract(line, LINE_PATTERN, 2 * i + 2),
-        )
-        for i in range(len(LOG_FIELDS))
-    ])
-    return F.when(F.instr(line, _SEP) > 0, slow).otherwise(fast)
-
-
-def field_columns(fields: Column, names=LOG_FIELDS) -> list[Column]:
-    """The named field columns of an array from :func:`split_fields`, empty as null."""
-    return [F.nullif(fields.getItem(LOG_FIELDS.index(n)), F.lit("")).alias(n) for n in names]
+    escaped = F.regexp_replace(F.regexp_replace(line, _ESC, _ESC + "\u0003"), _SEP, _ESC + "\u0002")
+    safe = F.when(has_nul(line), escaped).otherwise(line)
+    return F.split(F.regexp_replace(safe, F.lit(LINE_PATTERN), F.lit(_REPLACEMENT)), "\\x00")
+
+
+def _unescape(value: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(value, _ESC + "\u0002", _SEP), _ESC + "\u0003", _ESC)
+
+
+def field_columns(fields: Column, nul: Column, names=LOG_FIELDS) -> list[Column]:
+    """The named field columns of an array from :func:`split_fields`, empty as null.
+
+    ``nul`` tells whether the line was escaped (see :func:`has_nul`).
+    """
+    out = []
+    for n in names:
+        raw = F.nullif(F.get(fields, F.lit(LOG_FIELDS.index(n))), F.lit(""))
+        out.append(F.when(nul, _unescape(raw)).otherwise(raw).alias(n))
+    return out
 
 
 def is_blank(line: Column | str) -> Column:

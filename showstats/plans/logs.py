@@ -24,11 +24,14 @@ LOG_COLUMNS = [
 def split_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with their eleven text fields; ``time`` is the raw fourth field."""
     nonblank = lines.where(~lf.is_blank("line"))
-    # The field array is computed once per line and then unpacked; the
-    # optimizer keeps the regex in its own projection because several
-    # columns read it.
-    with_fields = nonblank.select("host", "file", "line_no", "line", lf.split_fields("line").alias("_f"))
-    return with_fields.select("host", "file", "line_no", "line", *lf.field_columns(F.col("_f")))
+    with_fields = nonblank.select(
+        "host", "file", "line_no", "line", lf.split_fields("line").alias("_f"), lf.has_nul("line").alias("_nul")
+    )
+    # A one-element generator keeps the split in its own operator: filters on
+    # the fields stay above it instead of being pushed below with the regex
+    # copied into them, so each line is split exactly once.
+    fenced = with_fields.select("host", "file", "line_no", "line", "_nul", F.explode(F.array("_f")).alias("_g"))
+    return fenced.select("host", "file", "line_no", "line", *lf.field_columns(F.col("_g"), F.col("_nul")))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
