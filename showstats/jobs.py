@@ -160,7 +160,7 @@ JOIN live_histories l ON CAST(l.start_time AS DATE) <= days.day GROUP BY days.da
 
 def _dense_show_metric(spark, root, metric):
     shows = _t(spark, root, "live_histories")
-    return M.dense(_show_days(shows), M.show_stats(shows), metric)
+    return M.dense(M.show_stats(shows), metric)
 
 
 def active_compere(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +203,7 @@ def new_compere(spark: SparkSession, root: str) -> DataFrame:
     """Hosts (rid groups, null rid as one) whose first show started each day."""
     shows = _t(spark, root, "live_histories")
     firsts = M.host_first_day_counts(shows).select("day", F.col("new_groups").alias("new_compere"))
-    return M.dense(_show_days(shows), firsts, "new_compere")
+    return M.dense(firsts, "new_compere", _show_days(shows))
 
 
 NEW_COMPERE_SQL = _SHOW_SPINE + """
@@ -258,7 +258,7 @@ def interactive_show(spark: SparkSession, root: str) -> DataFrame:
     """Shows starting each day whose (start, room) pair holds a round."""
     shows = _t(spark, root, "live_histories")
     sparse = M.interactive_stats(shows, _t(spark, root, "game_bonus_stats"))
-    return M.dense(_show_days(shows), sparse, "interactive_show")
+    return M.dense(sparse, "interactive_show", _show_days(shows))
 
 
 INTERACTIVE_SHOW_SQL = _SHOW_SPINE + """
@@ -299,7 +299,7 @@ FROM game_bonus_stats WHERE game_start IS NOT NULL GROUP BY 1
 
 def _dense_game_metric(spark, root, metric):
     games = _t(spark, root, "game_bonus_stats")
-    return M.dense(games.select(day_of("game_start").alias("day")), M.game_stats(games), metric)
+    return M.dense(M.game_stats(games), metric)
 
 
 def cheating_dice(spark: SparkSession, root: str) -> DataFrame:
@@ -410,7 +410,7 @@ FROM income_log WHERE send_time IS NOT NULL GROUP BY 1
 
 def _dense_gift_metric(spark, root, metric):
     gifts = _t(spark, root, "income_log")
-    return M.dense(gifts.select(day_of("send_time").alias("day")), M.gift_stats(gifts), metric)
+    return M.dense(M.gift_stats(gifts), metric)
 
 
 def recipient(spark: SparkSession, root: str) -> DataFrame:
@@ -469,7 +469,7 @@ def presenter_approx(spark: SparkSession, root: str) -> DataFrame:
     sparse = gifts.where(F.col("send_time").isNotNull()).groupBy(day_of("send_time").alias("day")).agg(
         F.approx_count_distinct("uuid", 0.01).alias("presenter_estimate")
     )
-    return M.dense(gifts.select(day_of("send_time").alias("day")), sparse, "presenter_estimate")
+    return M.dense(sparse, "presenter_estimate")
 
 
 # ---- payments -------------------------------------------------------------------
@@ -539,7 +539,7 @@ GROUP BY 1 ORDER BY 1 ASC NULLS LAST
 
 def _dense_payment_metric(spark, root, metric):
     pays = _t(spark, root, "payment_history")
-    return M.dense(pays.select(day_of("complete_time").alias("day")), M.payment_stats(pays), metric)
+    return M.dense(M.payment_stats(pays), metric)
 
 
 def user_recharged(spark: SparkSession, root: str) -> DataFrame:
@@ -620,7 +620,7 @@ FROM users WHERE created IS NOT NULL
 def user_registered(spark: SparkSession, root: str) -> DataFrame:
     """Accounts created per business day, robots included."""
     users = _t(spark, root, "users")
-    return M.dense(users.select(epoch_to_day("created").alias("day")), M.user_stats(users), "user_registered")
+    return M.dense(M.user_stats(users), "user_registered")
 
 
 USER_REGISTERED_SQL = """
@@ -726,7 +726,7 @@ def trim_partial_day(spark: SparkSession, root: str) -> DataFrame:
 
 def _dense_log_metric(spark, root, metric):
     log = _log(spark, root)
-    return M.dense(log.select(F.col("log_date").alias("day")), M.log_stats(log), metric)
+    return M.dense(M.log_stats(log), metric)
 
 
 def user_logined(spark: SparkSession, root: str) -> DataFrame:

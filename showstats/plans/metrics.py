@@ -73,6 +73,13 @@ def host_counts(shows: DataFrame, spine: DataFrame, day: dt.date | None = None)
     new_compere counts rid groups (null rid included) whose first show starts
     that day; total_compere counts non-null rooms with a start on or before it.
     """
+    if day is not None:
+        # One day: both counts come from the rooms' first days in one pass.
+        firsts = _through(shows, "start_time", day).groupBy("rid").agg(F.min(day_of("start_time")).alias("first_day"))
+        return firsts.agg(
+            F.count(F.when(F.col("first_day") == F.lit(day), 1)).alias("new_compere"),
+            F.count("rid").alias("total_compere"),
+        ).select(F.lit(day).alias("day"), "new_compere", "total_compere")
     firsts = host_first_day_counts(shows, day)
     keyed = spine.select("day").join(firsts, "day", "full")
     totals = running_total(keyed, "new_rooms", "total_compere")
@@ -190,17 +197,20 @@ def total_user(users: DataFrame, device: DataFrame, spec: ReportSpec = DEFAULT_S
 
 # ---- access log ------------------------------------------------------------
 
-def log_stats(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC, day: dt.date | None = None) -> DataFrame:
+def log_stats(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC, day: dt.date | None = None,
+              counted: str | None = None) -> DataFrame:
     """``(day, user_logined, dau)`` per log day, over every valid line of the day.
 
     user_logined counts distinct identities of successful logins, the empty
     identity included; dau counts distinct non-empty identities of successful
-    device registrations. Only the lines that can count are tagged and
-    deduplicated; the busy automated client collapses in the map-side
-    partial aggregate.
+    device registrations. Every day with a valid line gets a row. With
+    ``counted`` (a boolean column) only the lines it marks count. The busy
+    automated client collapses in the map-side partial aggregate.
     """
     rows = log if day is None else log.where(F.col("log_date") == F.lit(day))
     ok = F.col("status") == F.lit(spec.success_status)
+    if counted is not None:
+        ok = ok & F.col(counted)
     ident = L.lf.identity("remote_user")
     login = F.when(ok & L.lf.starts_with("request", spec.login_prefix), ident)
     device = F.when(ok & L.lf.starts_with("request", spec.reg_device_prefix), F.nullif(ident, F.lit("")))
@@ -212,7 +222,11 @@ def log_stats(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC, day: dt.date | No
 
 # ---- dense single-metric series ---------------------------------------------
 
-def dense(spine_source: DataFrame, sparse: DataFrame, metric: str) -> DataFrame:
-    """One metric on every day from the earliest to the latest day of ``spine_source``; 0 when absent."""
-    spine = day_range(spine_source)
+def dense(sparse: DataFrame, metric: str, spine_source: DataFrame | None = None) -> DataFrame:
+    """One metric on every day from the earliest to the latest day; 0 when absent.
+
+    The range comes from ``spine_source`` when given, else from the per-day
+    rows themselves, so the source is not scanned a second time.
+    """
+    spine = day_range(sparse if spine_source is None else spine_source)
     return fill_on_spine(spine, sparse.select("day", metric), {metric: 0})

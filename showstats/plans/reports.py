@@ -16,7 +16,7 @@ from showstats.plans import logs as L
 from showstats.plans import metrics as M
 from showstats.plans import sinks
 from showstats.schemas import DAILY_STATISTICS_COLUMNS, METRIC_COLUMNS
-from showstats.sources.logs import LogStore, day_files
+from showstats.sources.logs import LogStore, chosen_for_own_day, day_files
 from showstats.sources.tables import SourceTables
 from showstats.spec import DEFAULT_SPEC, ReportSpec
 
@@ -62,24 +62,29 @@ def stamp(rows: DataFrame, update_time=None, spec: ReportSpec = DEFAULT_SPEC) ->
     )
 
 
-def metrics_on(inputs_tables: SourceTables, log: DataFrame, spine: DataFrame, spec: ReportSpec = DEFAULT_SPEC,
-               day: dt.date | None = None) -> DataFrame:
+def metrics_on(inputs_tables: SourceTables, log: DataFrame, spine: DataFrame | None = None,
+               spec: ReportSpec = DEFAULT_SPEC, day: dt.date | None = None,
+               counted: str | None = None) -> DataFrame:
     """All eighteen metrics for every day of ``spine``; 0 where nothing qualifies.
 
     Each source is aggregated once per day and joined onto the spine (one row
     per day), total_compere is a running total, and total_user is one row
-    joined to every day.
+    joined to every day. Without a spine, the days are those on which any
+    source has a row, taken from the per-day aggregates themselves so no
+    source is read twice (the shared shuffles are reused).
     """
     t = inputs_tables
     sparse = [
         M.show_stats(t.live_histories, spec, day),
-        M.interactive_stats(t.live_histories, t.game_bonus_stats, spec, day),
         M.game_stats(t.game_bonus_stats, spec, day),
         M.gift_stats(t.income_log, spec, day),
         M.user_stats(t.users, spec, day),
-        M.log_stats(log, spec, day),
+        M.log_stats(log, spec, day, counted),
         M.payment_stats(t.payment_history, spec, day),
+        M.interactive_stats(t.live_histories, t.game_bonus_stats, spec, day),
     ]
+    if spine is None:
+        spine = reduce(lambda a, b: a.unionByName(b), [s.select("day") for s in sparse[:-1]]).distinct()
     hosts = M.host_counts(t.live_histories, spine, day)
     joined = reduce(lambda a, b: a.join(b, "day", "left"), sparse, hosts)
     users = M.total_user(t.users, t.device, spec)
@@ -131,25 +136,20 @@ def data_days(inputs_tables: SourceTables, log: DataFrame, spec: ReportSpec = DE
 def rebuild_rows(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update_time=None) -> DataFrame:
     """Daily-report definitions for every day with data; logs count whatever file holds the line."""
     log = L.valid_log(inputs.logs.lines())
-    spine = data_days(inputs.tables, log, spec)
-    return stamp(metrics_on(inputs.tables, log, spine, spec), update_time, spec)
+    return stamp(metrics_on(inputs.tables, log, None, spec), update_time, spec)
 
 
 def report_rows_all_days(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update_time=None) -> DataFrame:
     """The daily report's row of every day with data, all days in one job.
 
     As in the daily report, a day's logins and active devices come only from
-    the log files chosen for that day on each host: the valid lines are
-    semi-joined with the (host, day, file) choices, a table of one row per
-    file and day.
+    the log files chosen for that day on each host. The log is parsed once:
+    each valid line is flagged by whether its file is chosen for its own day,
+    and every valid line still marks its day as one with data.
     """
-    all_log = L.valid_log(inputs.logs.lines())
-    spine = data_days(inputs.tables, all_log, spec)
-    chosen = day_files(inputs.logs.files(), None, spec.log_base_name, days=spine).select(
-        "host", "file", F.col("report_day").alias("log_date")
-    )
-    log = all_log.join(chosen, ["host", "file", "log_date"], "left_semi")
-    return stamp(metrics_on(inputs.tables, log, spine, spec), update_time, spec)
+    log = L.valid_log(inputs.logs.lines())
+    flagged = chosen_for_own_day(log, inputs.logs.files(), spec.log_base_name)
+    return stamp(metrics_on(inputs.tables, flagged, None, spec, counted="chosen"), update_time, spec)
 
 
 def rebuild(inputs: Inputs, target: str, spec: ReportSpec = DEFAULT_SPEC, update_time=None) -> DataFrame:

@@ -55,6 +55,17 @@ def read_log_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def needs_spreading(table: DataFrame) -> bool:
+    """True when a plain table scan has fewer splits than the cluster has cores.
+
+    Splitting lines is CPU-bound regex work. A large table already has many
+    splits and needs no shuffle; a small one stored as a single Parquet row
+    group would otherwise be parsed by one task. Ask a scan only: asking a
+    plan with shuffles for its partitions would run them.
+    """
+    return table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
+
+
 class LogStore:
     """Raw access log lines and the files that hold them."""
 
@@ -74,17 +85,23 @@ class TableLogStore(LogStore):
 
     def __init__(self, lines: DataFrame, base_name: str = LOG_BASE_NAME):
         self._lines = lines.select("host", "file", "line_no", "line")
+        self._spread = needs_spreading(self._lines)
         self.base_name = base_name
 
+    def _ready(self, lines: DataFrame) -> DataFrame:
+        if self._spread:
+            return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+        return lines
+
     def lines(self) -> DataFrame:
-        return self._lines.where(F.col("file").startswith(self.base_name))
+        return self._ready(self._lines.where(F.col("file").startswith(self.base_name)))
 
     def files(self) -> DataFrame:
-        return self.lines().select("host", "file").distinct()
+        return self._lines.where(F.col("file").startswith(self.base_name)).select("host", "file").distinct()
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         # The file list is one row per (host, file): tiny next to the lines.
-        return self._lines.join(F.broadcast(files.select("host", "file")), ["host", "file"], "left_semi")
+        return self._ready(self._lines.join(F.broadcast(files.select("host", "file")), ["host", "file"], "left_semi"))
 
 
 class DirectoryLogStore(LogStore):
@@ -185,3 +202,27 @@ def day_files(files: DataFrame, day=None, base_name: str = LOG_BASE_NAME, days:
     out = chosen.select("host", "report_day", F.explode("files").alias("file"))
     # The live file is chosen by rule; keep only files that exist.
     return out.join(files.select("host", "file").distinct(), ["host", "file"], "left_semi").select("host", "report_day", "file")
+
+
+def chosen_for_own_day(log: DataFrame, files: DataFrame, base_name: str = LOG_BASE_NAME) -> DataFrame:
+    """Flag each log line with ``chosen``: its file is one :func:`day_files` picks for the line's own day.
+
+    The same rule as :func:`day_files`, applied per line: a line of day D in
+    file F counts when F is A(D), or A(D+1) when it exists, or the live file
+    when A(D) or A(D+1) is missing. Only the archive list is joined (one row
+    per archive, broadcast), so no calendar of days is needed.
+    """
+    archives = files.select("host", archive_day("file", base_name).alias("aday")).where(F.col("aday").isNotNull()).distinct()
+    cur = archives.select("host", F.col("aday").alias("log_date"), F.lit(True).alias("_has_cur"))
+    nxt = archives.select("host", F.date_sub("aday", 1).alias("log_date"), F.lit(True).alias("_has_next"))
+    joined = log.join(F.broadcast(cur), ["host", "log_date"], "left").join(F.broadcast(nxt), ["host", "log_date"], "left")
+    has_cur = F.coalesce(F.col("_has_cur"), F.lit(False))
+    has_next = F.coalesce(F.col("_has_next"), F.lit(False))
+    name = F.concat(F.lit(base_name + "-"), F.date_format("log_date", "yyyyMMdd"), F.lit(".gz"))
+    next_name = F.concat(F.lit(base_name + "-"), F.date_format(F.date_add("log_date", 1), "yyyyMMdd"), F.lit(".gz"))
+    chosen = (
+        (has_cur & (F.col("file") == name))
+        | (has_next & (F.col("file") == next_name))
+        | (~(has_cur & has_next) & (F.col("file") == F.lit(base_name)))
+    )
+    return joined.withColumn("chosen", chosen).drop("_has_cur", "_has_next")
