@@ -34,6 +34,17 @@ def split_lines(lines: DataFrame) -> DataFrame:
     return fenced.select("host", "file", "line_no", "line", *lf.field_columns(F.col("_g"), F.col("_nul")))
 
 
+SCAN_COLUMNS = [
+    "host", "file", "line_no", "ip_addr", "bar", "remote_user", "time_text", "timezone", "request", "status",
+    "body_size", "http_referrer", "user_agent", "forwarded",
+]
+
+
+def scan_fields(lines: DataFrame) -> DataFrame:
+    """Every non-blank line, valid or not, as eleven text fields; ``time_text`` is not parsed."""
+    return split_lines(lines).withColumnRenamed("time", "time_text").select(*SCAN_COLUMNS)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines with fields, ``log_time`` (null when invalid) and ``log_date``."""
     fields = split_lines(lines)
