@@ -62,9 +62,7 @@ def host_first_day_counts(shows: DataFrame, day: dt.date | None = None) -> DataF
         .groupBy("rid")
         .agg(F.min(day_of("start_time")).alias("first_day"))
     )
-    return firsts.groupBy(F.col("first_day").alias("day")).agg(
-        F.count(F.lit(1)).alias("new_groups"), F.count("rid").alias("new_rooms")
-    )
+    return first_day_counts(firsts)
 
 
 def host_counts(shows: DataFrame, spine: DataFrame, day: dt.date | None = None) -> DataFrame:
@@ -80,14 +78,29 @@ def host_counts(shows: DataFrame, spine: DataFrame, day: dt.date | None = None)
             F.count(F.when(F.col("first_day") == F.lit(day), 1)).alias("new_compere"),
             F.count("rid").alias("total_compere"),
         ).select(F.lit(day).alias("day"), "new_compere", "total_compere")
-    firsts = host_first_day_counts(shows, day)
-    keyed = spine.select("day").join(firsts, "day", "full")
+    return host_counts_from_first_days(host_first_day_counts(shows, day), spine)
+
+
+def host_counts_from_first_days(first_counts: DataFrame, spine: DataFrame) -> DataFrame:
+    """``(day, new_compere, total_compere)`` on a spine from ``(day, new_groups, new_rooms)`` rows.
+
+    Both inputs hold one row per day; the running total is a window over the
+    calendar, never over the rooms.
+    """
+    keyed = spine.select("day").distinct().join(first_counts, "day", "full")
     totals = running_total(keyed, "new_rooms", "total_compere")
-    return totals.join(spine.select("day"), "day", "left_semi").select(
+    return totals.join(spine.select("day").distinct(), "day", "left_semi").select(
         "day", F.coalesce("new_groups", F.lit(0)).cast("long").alias("new_compere"), "total_compere"
     )
 
 
+def first_day_counts(firsts: DataFrame) -> DataFrame:
+    """``(day, new_groups, new_rooms)`` from ``(rid, first_day)`` rows (the null rid is one group)."""
+    return firsts.groupBy(F.col("first_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("new_groups"), F.count("rid").alias("new_rooms")
+    )
+
+
 def interactive_stats(shows: DataFrame, games: DataFrame, spec: ReportSpec = DEFAULT_SPEC,
                       day: dt.date | None = None) -> DataFrame:
     """``(day, interactive_show)``: shows starting that day whose (start, room) pair holds a round.
@@ -197,29 +210,44 @@ def total_user(users: DataFrame, device: DataFrame, spec: ReportSpec = DEFAULT_S
 
 # ---- access log ------------------------------------------------------------
 
-def log_stats(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC, day: dt.date | None = None,
-              counted: str | None = None) -> DataFrame:
-    """``(day, user_logined, dau)`` per log day, over every valid line of the day.
+def log_identities(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC, counted: str | None = None) -> DataFrame:
+    """``(day, login, device)`` per valid line: the identity a line adds to each count, or null.
 
-    user_logined counts distinct identities of successful logins, the empty
-    identity included; dau counts distinct non-empty identities of successful
-    device registrations. Every day with a valid line gets a row. With
-    ``counted`` (a boolean column) only the lines it marks count. The busy
-    automated client collapses in the map-side partial aggregate.
+    login is the identity of a successful login (the empty identity
+    included); device the non-empty identity of a successful device
+    registration. With ``counted`` (a boolean column) only the lines it marks
+    count. Every valid line keeps its day, so days without any match remain.
     """
-    rows = log if day is None else log.where(F.col("log_date") == F.lit(day))
     ok = F.col("status") == F.lit(spec.success_status)
     if counted is not None:
         ok = ok & F.col(counted)
     ident = L.lf.identity("remote_user")
-    login = F.when(ok & L.lf.starts_with("request", spec.login_prefix), ident)
-    device = F.when(ok & L.lf.starts_with("request", spec.reg_device_prefix), F.nullif(ident, F.lit("")))
-    return rows.groupBy(F.col("log_date").alias("day")).agg(
-        F.count_distinct(login).alias("user_logined"),
-        F.count_distinct(device).alias("dau"),
+    return log.select(
+        F.col("log_date").alias("day"),
+        F.when(ok & L.lf.starts_with("request", spec.login_prefix), ident).alias("login"),
+        F.when(ok & L.lf.starts_with("request", spec.reg_device_prefix), F.nullif(ident, F.lit(""))).alias("device"),
+    )
+
+
+def identity_counts(identities: DataFrame) -> DataFrame:
+    """``(day, user_logined, dau)`` from :func:`log_identities` rows.
+
+    Distinct counts: repeated lines change nothing, and the busy automated
+    client collapses in the map-side partial aggregate.
+    """
+    return identities.groupBy("day").agg(
+        F.count_distinct("login").alias("user_logined"),
+        F.count_distinct("device").alias("dau"),
     )
 
 
+def log_stats(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC, day: dt.date | None = None,
+              counted: str | None = None) -> DataFrame:
+    """``(day, user_logined, dau)`` per log day, over every valid line of the day."""
+    rows = log if day is None else log.where(F.col("log_date") == F.lit(day))
+    return identity_counts(log_identities(rows, spec, counted))
+
+
 # ---- dense single-metric series ---------------------------------------------
 
 def dense(sparse: DataFrame, metric: str, spine_source: DataFrame | None = None) -> DataFrame:
