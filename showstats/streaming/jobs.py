@@ -38,7 +38,7 @@ FIRST_DAYS = T.StructType([T.StructField("rid", T.LongType()), T.StructField("fi
 
 def _write_by_day(rows: DataFrame, path: str, day: str = "day") -> None:
     """Replace the given days of a day-partitioned result, leaving other days as they are."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+    rows.repartition(day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
 
 
 def _replace_all(rows: DataFrame, path: str) -> None:

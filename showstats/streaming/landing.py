@@ -19,6 +19,8 @@ from showstats.plans.sinks import read_or_empty
 def land(rows: DataFrame, path: str, batch_id: int, day: str | None = "day") -> None:
     """Write a batch's rows under its batch id (and day), replacing an earlier attempt."""
     parts = [day, "batch_id"] if day else ["batch_id"]
+    # One task per day writes that day's file, so a batch adds one file per day.
+    rows = rows.repartition(day) if day else rows.coalesce(1)
     (
         rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
