@@ -199,30 +199,35 @@ def human_devices(device: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFra
 def total_user(users: DataFrame, device: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """One row: accounts paired with a non-robot active device, a snapshot of all days.
 
-    An inner equi-join; a repeated account row or device id multiplies the
-    count. Devices are filtered before the join so only human devices shuffle.
+    The count of the inner equi-join of accounts and human devices, where a
+    repeated account row or device id multiplies. Both sides are first
+    reduced to one row per device id with its row count (combined map-side,
+    so a device shared by a third of all accounts costs one row per task),
+    and the join sums the products.
     """
-    humans = human_devices(device, spec).select("did")
-    return users.join(humans, users["active_device"] == humans["did"]).agg(
-        F.count(F.lit(1)).alias("total_user")
+    per_device = users.where(F.col("active_device").isNotNull()).groupBy(F.col("active_device").alias("did")).agg(
+        F.count(F.lit(1)).alias("accounts")
+    )
+    humans = human_devices(device, spec).groupBy("did").agg(F.count(F.lit(1)).alias("rows"))
+    return per_device.join(humans, "did").agg(
+        F.coalesce(F.sum(F.col("accounts") * F.col("rows")), F.lit(0)).cast("long").alias("total_user")
     )
 
 
 # ---- access log ------------------------------------------------------------
 
-def log_identities(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC, counted: str | None = None) -> DataFrame:
+def log_identities(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(day, login, device)`` per valid line: the identity a line adds to each count, or null.
 
     login is the identity of a successful login (the empty identity
     included); device the non-empty identity of a successful device
-    registration. With ``counted`` (a boolean column) only the lines it marks
-    count. Every valid line keeps its day, so days without any match remain.
+    registration. Every valid line keeps its day, so days without any match
+    remain. ``keep`` names further columns to carry along.
     """
     ok = F.col("status") == F.lit(spec.success_status)
-    if counted is not None:
-        ok = ok & F.col(counted)
     ident = L.lf.identity("remote_user")
     return log.select(
+        *keep,
         F.col("log_date").alias("day"),
         F.when(ok & L.lf.starts_with("request", spec.login_prefix), ident).alias("login"),
         F.when(ok & L.lf.starts_with("request", spec.reg_device_prefix), F.nullif(ident, F.lit(""))).alias("device"),
@@ -241,11 +246,10 @@ def identity_counts(identities: DataFrame) -> DataFrame:
     )
 
 
-def log_stats(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC, day: dt.date | None = None,
-              counted: str | None = None) -> DataFrame:
+def log_stats(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC, day: dt.date | None = None) -> DataFrame:
     """``(day, user_logined, dau)`` per log day, over every valid line of the day."""
     rows = log if day is None else log.where(F.col("log_date") == F.lit(day))
-    return identity_counts(log_identities(rows, spec, counted))
+    return identity_counts(log_identities(rows, spec))
 
 
 # ---- dense single-metric series ---------------------------------------------

@@ -62,16 +62,17 @@ def stamp(rows: DataFrame, update_time=None, spec: ReportSpec = DEFAULT_SPEC) ->
     )
 
 
-def metrics_on(inputs_tables: SourceTables, log: DataFrame, spine: DataFrame | None = None,
+def metrics_on(inputs_tables: SourceTables, log: DataFrame | None, spine: DataFrame | None = None,
                spec: ReportSpec = DEFAULT_SPEC, day: dt.date | None = None,
-               counted: str | None = None) -> DataFrame:
+               log_counts: DataFrame | None = None) -> DataFrame:
     """All eighteen metrics for every day of ``spine``; 0 where nothing qualifies.
 
     Each source is aggregated once per day and joined onto the spine (one row
     per day), total_compere is a running total, and total_user is one row
     joined to every day. Without a spine, the days are those on which any
     source has a row, taken from the per-day aggregates themselves so no
-    source is read twice (the shared shuffles are reused).
+    source is read twice (the shared shuffles are reused). ``log_counts``
+    replaces the log aggregate with precomputed ``(day, user_logined, dau)``.
     """
     t = inputs_tables
     sparse = [
@@ -79,7 +80,7 @@ def metrics_on(inputs_tables: SourceTables, log: DataFrame, spine: DataFrame | N
         M.game_stats(t.game_bonus_stats, spec, day),
         M.gift_stats(t.income_log, spec, day),
         M.user_stats(t.users, spec, day),
-        M.log_stats(log, spec, day, counted),
+        M.log_stats(log, spec, day) if log_counts is None else log_counts,
         M.payment_stats(t.payment_history, spec, day),
         M.interactive_stats(t.live_histories, t.game_bonus_stats, spec, day),
     ]
@@ -148,8 +149,15 @@ def report_rows_all_days(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update
     and every valid line still marks its day as one with data.
     """
     log = L.valid_log(inputs.logs.lines())
-    flagged = chosen_for_own_day(log, inputs.logs.files(), spec.log_base_name)
-    return stamp(metrics_on(inputs.tables, flagged, None, spec, counted="chosen"), update_time, spec)
+    # Reduce lines to distinct identities per file and day before the file
+    # choice is joined: the choice needs only (host, file, day).
+    ids = M.log_identities(log, spec, keep=("host", "file")).withColumnRenamed("day", "log_date").distinct()
+    flagged = chosen_for_own_day(ids, inputs.logs.files(), spec.log_base_name)
+    counts = flagged.groupBy(F.col("log_date").alias("day")).agg(
+        F.count_distinct(F.when(F.col("chosen"), F.col("login"))).alias("user_logined"),
+        F.count_distinct(F.when(F.col("chosen"), F.col("device"))).alias("dau"),
+    )
+    return stamp(metrics_on(inputs.tables, None, None, spec, log_counts=counts), update_time, spec)
 
 
 def rebuild(inputs: Inputs, target: str, spec: ReportSpec = DEFAULT_SPEC, update_time=None) -> DataFrame:

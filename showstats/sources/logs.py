@@ -43,9 +43,11 @@ def read_log_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     splits = raw.groupBy("path", "block").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    # One row per file split: bounded by the number of files plus total bytes
-    # over the split size, so it is broadcast rather than shuffling the lines.
-    lines = raw.join(F.broadcast(splits), ["path", "block"])
+    # One row per file split (files plus total bytes over the split size).
+    # Adaptive execution measures it after its small aggregate and broadcasts
+    # it when it is under the broadcast threshold, which keeps the lines from
+    # shuffling; beyond that it falls back to a shuffled join.
+    lines = raw.join(splits, ["path", "block"])
     parts = F.split(F.col("path"), "/")
     return lines.select(
         F.element_at(parts, -2).alias("host"),
@@ -209,13 +211,15 @@ def chosen_for_own_day(log: DataFrame, files: DataFrame, base_name: str = LOG_BA
 
     The same rule as :func:`day_files`, applied per line: a line of day D in
     file F counts when F is A(D), or A(D+1) when it exists, or the live file
-    when A(D) or A(D+1) is missing. Only the archive list is joined (one row
-    per archive, broadcast), so no calendar of days is needed.
+    when A(D) or A(D+1) is missing. Only the archive list is joined, so no
+    calendar of days is needed. Callers pass lines already reduced to
+    distinct (host, file, day, ...) rows.
     """
     archives = files.select("host", archive_day("file", base_name).alias("aday")).where(F.col("aday").isNotNull()).distinct()
     cur = archives.select("host", F.col("aday").alias("log_date"), F.lit(True).alias("_has_cur"))
     nxt = archives.select("host", F.date_sub("aday", 1).alias("log_date"), F.lit(True).alias("_has_next"))
-    joined = log.join(F.broadcast(cur), ["host", "log_date"], "left").join(F.broadcast(nxt), ["host", "log_date"], "left")
+    # One row per archive file; the join strategy is left to adaptive execution.
+    joined = log.join(cur, ["host", "log_date"], "left").join(nxt, ["host", "log_date"], "left")
     has_cur = F.coalesce(F.col("_has_cur"), F.lit(False))
     has_next = F.coalesce(F.col("_has_next"), F.lit(False))
     name = F.concat(F.lit(base_name + "-"), F.date_format("log_date", "yyyyMMdd"), F.lit(".gz"))
