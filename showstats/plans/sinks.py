@@ -1,10 +1,12 @@
-"""The ``daily_statistics`` table: upsert by day key and append of new days.
-
-The table is Parquet partitioned by ``processing_date``. ``id`` is derived from
-the day, so one partition holds exactly one id and replacing a partition is an
-upsert by id. Writes use dynamic partition overwrite: only the partitions of
-the rows written are replaced and every other day stays as it was. Each write
-is one Spark job whose files appear at job commit.
+"""Small per-day result tables such as ``daily_statistics``: upsert by key and append of new days.
+
+A per-day table holds one row per day, a few hundred rows a year, so it is
+stored in monthly partitions (``month``, the first day of the month) rather
+than one tiny file per day. An upsert reads only the months its rows fall in,
+replaces the stored rows with the same key, pins the merged rows with a
+checkpoint in the shared checkpoint folder, and writes those months back with
+dynamic partition overwrite: every other month is untouched. Each write is one
+Spark job whose files appear at job commit.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from pyspark.sql import types as T
 from showstats.schemas import DAILY_STATISTICS, DAILY_STATISTICS_COLUMNS
 from showstats.session import ensure_checkpoint_dir
 
+MONTH = "month"
+
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """Read a Parquet table, or None when nothing is stored at the path yet."""
@@ -34,6 +38,53 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | None =
         raise
 
 
+def _with_month(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(MONTH, T.DateType())])
+
+
+def read_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The stored rows of a per-day table without its month column, or None."""
+    stored = read_or_empty(spark, path, _with_month(schema))
+    return None if stored is None else stored.select(*schema.fieldNames())
+
+
+def _write_months(rows: DataFrame, path: str, day: str, mode: str) -> None:
+    (
+        rows.withColumn(MONTH, F.trunc(day, "month"))
+        .repartition(MONTH)
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
+
+
+def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, key: list[str], day: str) -> DataFrame:
+    """Insert rows, replacing stored rows with the same key; months without new rows stay as they are.
+
+    Returns the rows as pinned for the write (the merged months).
+    """
+    schema = rows.schema
+    merged = rows
+    stored = read_rows(spark, path, schema)
+    if stored is not None:
+        # One row per month touched: the calendar bounds it.
+        months = rows.select(F.trunc(day, "month").alias(MONTH)).distinct()
+        kept = (
+            stored.withColumn(MONTH, F.trunc(day, "month"))
+            .join(F.broadcast(months), MONTH, "left_semi")
+            .drop(MONTH)
+            .join(rows.select(*key), key, "left_anti")
+        )
+        merged = rows.unionByName(kept)
+    # Pinned before the write: evaluated afterwards it would read the months
+    # it replaces.
+    ensure_checkpoint_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    _write_months(merged, path, day, "overwrite")
+    return merged
+
+
 def conform(rows: DataFrame) -> DataFrame:
     """Select the table's columns by name, cast to the table's types; missing metrics are null."""
     have = set(rows.columns)
@@ -45,29 +96,19 @@ def conform(rows: DataFrame) -> DataFrame:
 
 def read_daily_statistics(spark: SparkSession, path: str) -> DataFrame:
     """The stored table with its declared column order and types (empty when nothing is stored)."""
-    stored = read_or_empty(spark, path, DAILY_STATISTICS)
+    stored = read_rows(spark, path, DAILY_STATISTICS)
     if stored is None:
         return spark.createDataFrame([], DAILY_STATISTICS)
     return stored.select(*DAILY_STATISTICS_COLUMNS)
 
 
-def _write_days(rows: DataFrame, path: str) -> None:
-    (
-        rows.repartition("processing_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("processing_date")
-        .parquet(path)
-    )
-
-
 def upsert_days(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Insert each row, replacing every column of a stored row with the same id.
 
     Rows of other days are untouched. Upserting the same rows twice gives the
-    same table as upserting them once.
+    same table as upserting them once. Returns the stored table.
     """
-    _write_days(conform(rows), path)
+    upsert_rows(spark, conform(rows), path, ["id"], "processing_date")
     return read_daily_statistics(spark, path)
 
 
@@ -80,14 +121,14 @@ def append_new_days(spark: SparkSession, rows: DataFrame, path: str, overwrite:
     """
     rows = conform(rows)
     if overwrite:
-        _write_days(rows, path)
+        upsert_rows(spark, rows, path, ["id"], "processing_date")
         return rows
-    stored = read_or_empty(spark, path, DAILY_STATISTICS)
+    stored = read_rows(spark, path, DAILY_STATISTICS)
     if stored is not None:
         rows = rows.join(stored.select("id"), "id", "left_anti")
     # Pin the rows before the write: evaluated again afterwards, the
     # anti join would see the new rows as stored ones.
     ensure_checkpoint_dir(spark)
     rows = rows.checkpoint(eager=True)
-    rows.repartition("processing_date").write.mode("append").partitionBy("processing_date").parquet(path)
+    _write_months(rows, path, "processing_date", "append")
     return rows

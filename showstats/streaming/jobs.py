@@ -28,7 +28,6 @@ from showstats.plans import metrics as M
 from showstats.plans import sinks
 from showstats.plans.reports import stamp
 from showstats.schemas import METRIC_COLUMNS
-from showstats.session import ensure_checkpoint_dir
 from showstats.spec import DEFAULT_SPEC, ReportSpec
 from showstats.streaming.landing import land, of_days, read_landed, run_available
 
@@ -36,24 +35,8 @@ IDENTITIES = T.StructType([T.StructField("login", T.StringType()), T.StructField
 FIRST_DAYS = T.StructType([T.StructField("rid", T.LongType()), T.StructField("first_day", T.DateType())])
 
 
-def _write_by_day(rows: DataFrame, path: str, day: str = "day") -> None:
-    """Replace the given days of a day-partitioned result, leaving other days as they are."""
-    rows.repartition(day).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
-
-
-def _replace_all(rows: DataFrame, path: str) -> None:
-    """Rewrite a small result table that the rows were computed from.
-
-    The rows are checkpointed first (to the shared checkpoint folder), so
-    the write no longer reads the files it replaces.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    rows.checkpoint(eager=True).write.mode("overwrite").parquet(path)
-
-
-def _read_result(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:
-    stored = sinks.read_or_empty(spark, path)
-    return None if stored is None else stored.select(*columns)
+def _result_schema(columns: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in columns])
 
 
 class RoomFirstDays:
@@ -108,7 +91,8 @@ class GiftTotals(_DailyStream):
     """Per-day gift recipients, senders and currency totals from the gift log as a stream."""
 
     schema = schemas.INCOME_LOG
-    COLUMNS = ["day", "recipient", "presenter", "vcy_received", "vfc_received"]
+    SCHEMA = _result_schema([("day", T.DateType()), ("recipient", T.LongType()), ("presenter", T.LongType()),
+                             ("vcy_received", schemas.MONEY_SUM), ("vfc_received", schemas.MONEY_SUM)])
 
     def process(self, batch, batch_id):
         rows = batch.where(F.col("send_time").isNotNull()).withColumn("day", day_of("send_time"))
@@ -116,17 +100,18 @@ class GiftTotals(_DailyStream):
         land(rows, landed, batch_id)
         touched = rows.select("day").distinct()
         gifts = of_days(read_landed(self.spark, landed, self.schema), touched).drop("day", "batch_id")
-        _write_by_day(M.gift_stats(gifts, self.spec), self.result_path)
+        sinks.upsert_rows(self.spark, M.gift_stats(gifts, self.spec), self.result_path, ["day"], "day")
 
     def result(self) -> DataFrame:
-        return _read_result(self.spark, self.result_path, self.COLUMNS)
+        return sinks.read_rows(self.spark, self.result_path, self.SCHEMA)
 
 
 class PaymentTotals(_DailyStream):
     """Per-day paying users and top-up amounts from payment history as a stream."""
 
     schema = schemas.PAYMENT_HISTORY
-    COLUMNS = ["day", "user_recharged", "recharged_amount"]
+    SCHEMA = _result_schema([("day", T.DateType()), ("user_recharged", T.LongType()),
+                             ("recharged_amount", schemas.MONEY_SUM)])
 
     def process(self, batch, batch_id):
         rows = batch.where(F.col("complete_time").isNotNull()).withColumn("day", day_of("complete_time"))
@@ -134,17 +119,17 @@ class PaymentTotals(_DailyStream):
         land(rows, landed, batch_id)
         touched = rows.select("day").distinct()
         pays = of_days(read_landed(self.spark, landed, self.schema), touched).drop("day", "batch_id")
-        _write_by_day(M.payment_stats(pays, self.spec), self.result_path)
+        sinks.upsert_rows(self.spark, M.payment_stats(pays, self.spec), self.result_path, ["day"], "day")
 
     def result(self) -> DataFrame:
-        return _read_result(self.spark, self.result_path, self.COLUMNS)
+        return sinks.read_rows(self.spark, self.result_path, self.SCHEMA)
 
 
 class LogMetrics(_DailyStream):
     """Per-day logins and active devices from raw log lines as a stream; bad lines quarantined."""
 
     schema = schemas.ACCESS_LINES
-    COLUMNS = ["log_date", "user_logined", "dau"]
+    SCHEMA = _result_schema([("log_date", T.DateType()), ("user_logined", T.LongType()), ("dau", T.LongType())])
 
     def process(self, batch, batch_id):
         parsed = L.parse_lines(batch)
@@ -157,20 +142,23 @@ class LogMetrics(_DailyStream):
         land(ids, landed, batch_id)
         touched = ids.select("day").distinct()
         counts = M.identity_counts(of_days(read_landed(self.spark, landed, IDENTITIES), touched))
-        _write_by_day(counts.withColumnRenamed("day", "log_date"), self.result_path, "log_date")
+        sinks.upsert_rows(self.spark, counts.withColumnRenamed("day", "log_date"), self.result_path,
+                          ["log_date"], "log_date")
 
     def quarantined(self) -> DataFrame:
         return read_landed(self.spark, f"{self.state}/quarantine", schemas.ACCESS_LINES, day=False).drop("batch_id")
 
     def result(self) -> DataFrame:
-        return _read_result(self.spark, self.result_path, self.COLUMNS)
+        return sinks.read_rows(self.spark, self.result_path, self.SCHEMA)
 
 
 class ShowCounts(_DailyStream):
     """Per-day host and show counts from show history as a stream, first-seen and running totals included."""
 
     schema = schemas.LIVE_HISTORIES
-    COLUMNS = ["day", "new_compere", "active_compere", "total_compere", "normal_show", "paid_show"]
+    SCHEMA = _result_schema([("day", T.DateType())] + [(n, T.LongType()) for n in (
+        "new_compere", "active_compere", "total_compere", "normal_show", "paid_show")])
+    COLUMNS = SCHEMA.fieldNames()
 
     def __init__(self, spark, state, spec=DEFAULT_SPEC):
         super().__init__(spark, state, spec)
@@ -185,23 +173,25 @@ class ShowCounts(_DailyStream):
         shows = of_days(read_landed(self.spark, landed, self.schema), touched).drop("day", "batch_id")
         fresh = M.show_stats(shows, self.spec)
         per_day = fresh
-        old = _read_result(self.spark, self.result_path, ["day", "active_compere", "normal_show", "paid_show"])
+        old = sinks.read_rows(self.spark, self.result_path, self.SCHEMA)
         if old is not None:
+            old = old.select("day", "active_compere", "normal_show", "paid_show")
             per_day = fresh.unionByName(old.join(F.broadcast(touched), "day", "left_anti"))
         # New and running host counts move on any day after a late first show,
         # so they are recomputed for every day from the rooms' first days.
         hosts = M.host_counts_from_first_days(M.first_day_counts(self.rooms.current()), per_day.select("day"))
-        _replace_all(per_day.join(hosts, "day").select(*self.COLUMNS), self.result_path)
+        rows = per_day.join(hosts, "day").select(*self.COLUMNS)
+        sinks.upsert_rows(self.spark, rows, self.result_path, ["day"], "day")
 
     def result(self) -> DataFrame:
-        return _read_result(self.spark, self.result_path, self.COLUMNS)
+        return sinks.read_rows(self.spark, self.result_path, self.SCHEMA)
 
 
 class DailyStatisticsRefresh:
     """Keeps ``daily_statistics`` current as source rows and log lines arrive.
 
-    Sources are read as streams one after another (each with its own
-    checkpoint); devices are a static table. After each batch the days it
+    Sources are read as file streams unioned into one query with one
+    checkpoint; devices are a static table. After each batch the days it
     touches are recomputed from everything landed, ``new_compere`` and
     ``total_compere`` are recomputed for all days from the rooms' first days,
     and ``total_user`` is the snapshot at that batch on every row.
@@ -232,24 +222,37 @@ class DailyStatisticsRefresh:
             return batch.withColumn("day", epoch_to_day("created", self.spec.offset_seconds))
         raise ValueError(name)
 
-    def handler(self, name: str):
-        def process(batch: DataFrame, batch_id: int) -> None:
-            if name == "access_lines":
-                parsed = L.parse_lines(batch)
-                bad = parsed.where(F.col("log_time").isNull()).select("host", "file", "line_no", "line")
-                land(bad, f"{self.state}/quarantine", batch_id, day=None)
-                rows = M.log_identities(parsed.where(F.col("log_time").isNotNull()), self.spec).distinct()
-            else:
-                rows = self._prepare(name, batch)
-            land(rows, f"{self.state}/landed/{name}", batch_id)
-            touched = rows.where(F.col("day").isNotNull()).select("day").distinct()
-            if name == "live_histories":
-                self.rooms.update(rows, batch_id)
-            if name == "game_bonus_stats":
-                touched = touched.unionByName(self._days_of_shows_holding(rows)).distinct()
-            self.refresh(touched)
-
-        return process
+    def _land_source(self, name: str, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Land one source's rows of a batch; returns the days they touch."""
+        if name == "access_lines":
+            parsed = L.parse_lines(batch)
+            bad = parsed.where(F.col("log_time").isNull()).select("host", "file", "line_no", "line")
+            land(bad, f"{self.state}/quarantine", batch_id, day=None)
+            rows = M.log_identities(parsed.where(F.col("log_time").isNotNull()), self.spec).distinct()
+        else:
+            rows = self._prepare(name, batch)
+        land(rows, f"{self.state}/landed/{name}", batch_id)
+        touched = rows.where(F.col("day").isNotNull()).select("day").distinct()
+        if name == "live_histories":
+            self.rooms.update(rows, batch_id)
+        if name == "game_bonus_stats":
+            touched = touched.unionByName(self._days_of_shows_holding(rows)).distinct()
+        return touched
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Land every source's rows of the batch, then recompute the days they touch once."""
+        parts = []
+        # Shows land first, so rounds of the same batch find the shows around them.
+        for name in self.STREAMED:
+            if name in batch.columns:
+                rows = batch.where(F.col("source") == F.lit(name)).select(f"{name}.*")
+                parts.append(self._land_source(name, rows, batch_id))
+        touched = reduce(lambda a, b: a.unionByName(b), parts).distinct()
+        # One row per calendar day touched: bounded by the calendar, held as a
+        # local frame so the batch is not read again for every use.
+        days = [r["day"] for r in touched.collect()]
+        if days:
+            self.refresh(self.spark.createDataFrame([(d,) for d in days], "day date"))
 
     def _days_of_shows_holding(self, games: DataFrame) -> DataFrame:
         """Start days of landed shows that contain one of the given rounds."""
@@ -282,7 +285,7 @@ class DailyStatisticsRefresh:
             F.coalesce(F.col(n), F.lit(0).cast(t)).alias(n) for n, t in METRIC_COLUMNS if n in per_day_cols
         ])
         per_day = fresh
-        stored = sinks.read_or_empty(self.spark, self.table)
+        stored = sinks.read_rows(self.spark, self.table, schemas.DAILY_STATISTICS)
         if stored is not None:
             old = stored.select(F.col("processing_date").alias("day"), *per_day_cols)
             per_day = fresh.unionByName(old.join(F.broadcast(touched), "day", "left_anti"))
@@ -290,17 +293,41 @@ class DailyStatisticsRefresh:
         users = M.total_user(self._landed("users").drop("day", "batch_id"), self.device, spec)
         rows = per_day.join(hosts, "day").join(F.broadcast(users), F.lit(True), "left")
         rows = rows.select("day", *[F.coalesce(F.col(n), F.lit(0).cast(t)).alias(n) for n, t in METRIC_COLUMNS])
-        # The table has one row per day; it is pinned before its own days are rewritten.
-        ensure_checkpoint_dir(self.spark)
-        sinks.upsert_days(self.spark, sinks.conform(stamp(rows, None, spec)).checkpoint(eager=True), self.table)
+        sinks.upsert_days(self.spark, stamp(rows, None, spec), self.table)
+
+    def stream(self, sources: dict[str, str], max_files_per_trigger: int | None = None) -> DataFrame:
+        """All source streams as one: a ``source`` tag and one struct column per source.
+
+        Each source keeps its own file stream; the union lets one micro-batch
+        carry rows of every source, so the touched days are recomputed once
+        per batch. Selecting one source back out of a batch prunes the other
+        branches of the union.
+        """
+        names = [n for n in self.STREAMED if n in sources]
+        types = {n: schemas.ACCESS_LINES if n == "access_lines" else schemas.TABLES[n] for n in names}
+        frames = []
+        for name in names:
+            reader = self.spark.readStream.schema(types[name])
+            if max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+            df = reader.parquet(sources[name])
+            frames.append(df.select(F.lit(name).alias("source"), *[
+                (F.struct(*[F.col(c) for c in types[n].fieldNames()]) if n == name
+                 else F.lit(None).cast(types[n])).alias(n)
+                for n in names
+            ]))
+        return reduce(lambda a, b: a.unionByName(b), frames)
 
     def run(self, sources: dict[str, str], max_files_per_trigger: int | None = None) -> None:
-        """Process what has arrived in each source folder, sources one after another."""
-        for name in self.STREAMED:
-            if name in sources:
-                schema = schemas.ACCESS_LINES if name == "access_lines" else schemas.TABLES[name]
-                run_available(self.spark, sources[name], schema, f"{self.state}/checkpoints/{name}",
-                              self.handler(name), max_files_per_trigger)
+        """Process what has arrived in the source folders since the last run, then stop."""
+        query = (
+            self.stream(sources, max_files_per_trigger)
+            .writeStream.foreachBatch(self.process)
+            .option("checkpointLocation", f"{self.state}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
     def result(self) -> DataFrame:
         return sinks.read_daily_statistics(self.spark, self.table)
