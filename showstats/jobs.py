@@ -637,11 +637,23 @@ def json_field(spark: SparkSession, root: str) -> DataFrame:
     return M.device_app_ids(_t(spark, root, "device")).select("did", "app_id")
 
 
+JSON_FIELD_SQL = """SELECT did, CASE WHEN json_valid(device_info) THEN json_extract_string(device_info, '$.app_id') END AS app_id
+FROM device
+"""
+
+
 def exclusion_filter(spark: SparkSession, root: str) -> DataFrame:
     """Devices whose app id is present and not a robot build."""
     return M.human_devices(_t(spark, root, "device"))
 
 
+EXCLUSION_FILTER_SQL = """SELECT * FROM (
+  SELECT did, device_info, CASE WHEN json_valid(device_info) THEN json_extract_string(device_info, '$.app_id') END AS app_id
+  FROM device)
+WHERE app_id IS NOT NULL AND app_id NOT IN ('com.streamapp.robot.android', 'com.streamapp.robot.ios')
+"""
+
+
 def user_device_join(spark: SparkSession, root: str) -> DataFrame:
     """Each account paired with its active device record."""
     users, device = _t(spark, root, "users"), _t(spark, root, "device")
@@ -660,22 +672,62 @@ def total_user(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- access log -----------------------------------------------------------------------
 
+# Reference SQL for the log jobs parses the lines on its own: each field takes
+# its trailing separator (a quoted value up to a quote followed by a space or
+# the end, else a run of non-spaces), which states the split without lookahead.
+_SQL_FIELD = r'(?:"(.*?)"(?: |$)|([^ ]*)(?: |$))'
+_SQL_FIELDS = ["ip_addr", "bar", "remote_user", "time", "timezone", "request", "status", "body_size",
+               "http_referrer", "user_agent", "forwarded"]
+LOG_LINES_SQL = (
+    "WITH nonblank AS (SELECT host, file, line_no, line FROM access_lines WHERE trim(line, ' ') <> ''),\n"
+    "matched AS (SELECT host, file, line_no, line, regexp_extract(line, '(?s)^" + _SQL_FIELD * 11 + "', "
+    + str([f"{n}_{k}" for n in _SQL_FIELDS for k in ("q", "u")]) + ") AS m FROM nonblank),\n"
+    "fields AS (SELECT host, file, line_no, line, "
+    + ", ".join(f"nullif(m.{n}_q || m.{n}_u, '') AS \"{n}\"" for n in _SQL_FIELDS) + " FROM matched),\n"
+    "parsed AS (SELECT *, try_strptime(\"time\", '[%d/%b/%Y:%H:%M:%S') AS log_time FROM fields),\n"
+    "valid AS (SELECT *, CAST(log_time AS DATE) AS log_date,\n"
+    "  CASE WHEN remote_user IS NULL THEN NULL WHEN strlen(remote_user) <= 37 THEN ''\n"
+    "       WHEN contains(remote_user, '.') THEN split_part(remote_user, '.', 2)\n"
+    "       WHEN contains(remote_user, '-') THEN regexp_extract(remote_user, '([^-]*)$', 1) END AS identity\n"
+    "  FROM parsed WHERE log_time IS NOT NULL)\n"
+)
+
+
+TOTAL_USER_SQL = """SELECT count(*) AS total_user FROM users u JOIN (
+  SELECT did, CASE WHEN json_valid(device_info) THEN json_extract_string(device_info, '$.app_id') END AS app_id
+  FROM device) d ON u.active_device = d.did
+WHERE d.app_id IS NOT NULL AND d.app_id NOT IN ('com.streamapp.robot.android', 'com.streamapp.robot.ios')
+"""
+
+
 def union_logs(spark: SparkSession, root: str) -> DataFrame:
     """Every valid line of every file of every host, repeats kept."""
     return _log(spark, root).select("host", "file", "line_no", "log_time", "remote_user", "request", "status")
 
 
+UNION_LOGS_SQL = LOG_LINES_SQL + """SELECT host, file, line_no, log_time, remote_user, request, status FROM valid
+"""
+
+
 def parse_log_time(spark: SparkSession, root: str) -> DataFrame:
     """Each non-blank line with its parsed wall-clock time (null when not a real time)."""
     lines = access_lines(spark, root)
     return L.parse_lines(lines).select("host", "file", "line_no", "log_time")
 
 
+PARSE_LOG_TIME_SQL = LOG_LINES_SQL + """SELECT host, file, line_no, log_time FROM parsed
+"""
+
+
 def bad_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Non-blank lines that cannot be parsed, with their raw text."""
     return L.quarantined(access_lines(spark, root))
 
 
+BAD_LINE_QUARANTINE_SQL = LOG_LINES_SQL + """SELECT host, file, line_no, line FROM parsed WHERE log_time IS NULL
+"""
+
+
 def success_filter(spark: SparkSession, root: str) -> DataFrame:
     """Valid lines whose status is exactly 200."""
     return L.successful(_log(spark, root)).select(
@@ -683,6 +735,10 @@ def success_filter(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+SUCCESS_FILTER_SQL = LOG_LINES_SQL + """SELECT host, file, line_no, log_time, remote_user, request, status FROM valid WHERE status = '200'
+"""
+
+
 def request_prefix_filter(spark: SparkSession, root: str, prefix: str = DEFAULT_SPEC.login_prefix) -> DataFrame:
     """Valid lines whose request starts with a literal prefix, any status."""
     return L.request_prefix(_log(spark, root), prefix).select(
@@ -690,6 +746,11 @@ def request_prefix_filter(spark: SparkSession, root: str, prefix: str = DEFAULT_
     )
 
 
+REQUEST_PREFIX_FILTER_SQL = LOG_LINES_SQL + """SELECT host, file, line_no, log_time, remote_user, request, status FROM valid
+WHERE starts_with(request, 'POST /v1/passport/login')
+"""
+
+
 def request_regex_filter(spark: SparkSession, root: str,
                          pattern: str = "POST /v1/passport/(login|reg_device)") -> DataFrame:
     """Successful valid lines whose request matches a start-anchored pattern."""
@@ -698,32 +759,78 @@ def request_regex_filter(spark: SparkSession, root: str,
     )
 
 
+REQUEST_REGEX_FILTER_SQL = LOG_LINES_SQL + """SELECT host, file, line_no, log_time, remote_user, log_date FROM valid
+WHERE status = '200' AND regexp_matches(request, '^POST /v1/passport/(login|reg_device)')
+"""
+
+
 def identity_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Each valid line with the identity parsed from its auth token."""
     return _log(spark, root).select("host", "file", "line_no", "remote_user", identity_of("remote_user").alias("identity"))
 
 
+IDENTITY_ENRICHMENT_SQL = LOG_LINES_SQL + """SELECT host, file, line_no, remote_user, identity FROM valid
+"""
+
+
 def auth_events(spark: SparkSession, root: str) -> DataFrame:
     """Successful registration and login requests, labelled by kind."""
     return L.auth_events(_log(spark, root))
 
 
+AUTH_EVENTS_SQL = LOG_LINES_SQL + """, events AS (
+  SELECT host, file, line_no, log_time, remote_user, log_date,
+         CASE WHEN starts_with(request, 'POST /v1/passport/reg_user') THEN 'reg'
+              WHEN starts_with(request, 'POST /v1/passport/login') THEN 'login' END AS kind
+  FROM valid WHERE status = '200')
+SELECT * FROM events WHERE kind IS NOT NULL
+"""
+
+
 def auth_series(spark: SparkSession, root: str) -> DataFrame:
     """Registrations and distinct login tokens per log day, without the first day."""
     return H.auth_series(L.auth_events(_log(spark, root)))
 
 
+AUTH_SERIES_SQL = LOG_LINES_SQL + """, events AS (
+  SELECT host, file, line_no, log_time, remote_user, log_date,
+         CASE WHEN starts_with(request, 'POST /v1/passport/reg_user') THEN 'reg'
+              WHEN starts_with(request, 'POST /v1/passport/login') THEN 'login' END AS kind
+  FROM valid WHERE status = '200')
+, per_day AS (
+  SELECT log_date AS day, count(remote_user) FILTER (WHERE kind = 'reg') AS reg,
+         count(DISTINCT remote_user) FILTER (WHERE kind = 'login') AS login
+  FROM events WHERE kind IS NOT NULL GROUP BY log_date)
+SELECT * FROM per_day WHERE day > (SELECT min(day) FROM per_day)
+"""
+
+
 def second_log_day(spark: SparkSession, root: str) -> DataFrame:
     """The second day of auth activity, where complete history starts."""
     return H.second_log_day(L.auth_events(_log(spark, root)))
 
 
+SECOND_LOG_DAY_SQL = LOG_LINES_SQL + """, events AS (
+  SELECT host, file, line_no, log_time, remote_user, log_date,
+         CASE WHEN starts_with(request, 'POST /v1/passport/reg_user') THEN 'reg'
+              WHEN starts_with(request, 'POST /v1/passport/login') THEN 'login' END AS kind
+  FROM valid WHERE status = '200')
+SELECT DISTINCT log_date AS start_day FROM events WHERE kind IS NOT NULL
+ORDER BY start_day OFFSET 1 LIMIT 1
+"""
+
+
 def trim_partial_day(spark: SparkSession, root: str) -> DataFrame:
     """Valid lines per log day without the first, partial day."""
     per_day = _log(spark, root).groupBy(F.col("log_date").alias("day")).agg(F.count(F.lit(1)).alias("lines"))
     return drop_first_day(per_day)
 
 
+TRIM_PARTIAL_DAY_SQL = LOG_LINES_SQL + """, per_day AS (SELECT log_date AS day, count(*) AS lines FROM valid GROUP BY log_date)
+SELECT * FROM per_day WHERE day > (SELECT min(day) FROM per_day)
+"""
+
+
 def _dense_log_metric(spark, root, metric):
     log = _log(spark, root)
     return M.dense(M.log_stats(log), metric)
@@ -734,11 +841,27 @@ def user_logined(spark: SparkSession, root: str) -> DataFrame:
     return _dense_log_metric(spark, root, "user_logined")
 
 
+USER_LOGINED_SQL = LOG_LINES_SQL + """, b AS (SELECT min(log_date) lo, max(log_date) hi FROM valid),
+spine AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+SELECT spine.day, count(DISTINCT v.identity) AS user_logined FROM spine
+LEFT JOIN valid v ON v.log_date = spine.day AND v.status = '200' AND starts_with(v.request, 'POST /v1/passport/login')
+GROUP BY spine.day
+"""
+
+
 def dau(spark: SparkSession, root: str) -> DataFrame:
     """Distinct non-empty identities registering a device session each day."""
     return _dense_log_metric(spark, root, "dau")
 
 
+DAU_SQL = LOG_LINES_SQL + """, b AS (SELECT min(log_date) lo, max(log_date) hi FROM valid),
+spine AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+SELECT spine.day, count(DISTINCT nullif(v.identity, '')) AS dau FROM spine
+LEFT JOIN valid v ON v.log_date = spine.day AND v.status = '200' AND starts_with(v.request, 'POST /v1/passport/reg_device')
+GROUP BY spine.day
+"""
+
+
 def dau_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated dau per log day (HyperLogLog++, relative error 1%), for very large logs."""
     log = _log(spark, root)
@@ -752,6 +875,23 @@ def log_day_scan(spark: SparkSession, root: str) -> DataFrame:
     return day_files(TableLogStore(access_lines(spark, root)).files())
 
 
+LOG_DAY_SCAN_SQL = r"""WITH files AS (SELECT DISTINCT host, file FROM access_lines WHERE starts_with(file, 'access.log')),
+arch AS (SELECT DISTINCT host, CAST(strptime(regexp_extract(file, '^access\.log-([0-9]{8})\.gz$', 1), '%Y%m%d') AS DATE) AS aday
+         FROM files WHERE regexp_matches(file, '^access\.log-[0-9]{8}\.gz$')),
+span AS (SELECT host, min(aday) lo, max(aday) hi FROM arch GROUP BY host),
+days AS (SELECT host, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS report_day FROM span),
+flags AS (SELECT d.host, d.report_day,
+                 EXISTS (SELECT 1 FROM arch a WHERE a.host = d.host AND a.aday = d.report_day) AS has_cur,
+                 EXISTS (SELECT 1 FROM arch a WHERE a.host = d.host AND a.aday = d.report_day + 1) AS has_next
+          FROM days d),
+chosen AS (
+  SELECT host, report_day, 'access.log-' || strftime(report_day, '%Y%m%d') || '.gz' AS file FROM flags WHERE has_cur
+  UNION ALL SELECT host, report_day, 'access.log-' || strftime(report_day + 1, '%Y%m%d') || '.gz' FROM flags WHERE has_next
+  UNION ALL SELECT host, report_day, 'access.log' FROM flags WHERE NOT (has_cur AND has_next))
+SELECT c.host, c.report_day, c.file FROM chosen c JOIN files f ON f.host = c.host AND f.file = c.file
+"""
+
+
 # ---- histories and jobs ----------------------------------------------------------------
 
 def history_report(spark: SparkSession, root: str) -> DataFrame:
@@ -762,6 +902,42 @@ def history_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+HISTORY_REPORT_SQL = LOG_LINES_SQL + """, events AS (
+  SELECT log_date, remote_user,
+         CASE WHEN starts_with(request, 'POST /v1/passport/reg_user') THEN 'reg'
+              WHEN starts_with(request, 'POST /v1/passport/login') THEN 'login' END AS kind
+  FROM valid WHERE status = '200'),
+auth_days AS (SELECT log_date AS day, count(remote_user) FILTER (WHERE kind = 'reg') AS reg,
+                     count(DISTINCT remote_user) FILTER (WHERE kind = 'login') AS login
+              FROM events WHERE kind IS NOT NULL GROUP BY log_date),
+a AS (SELECT * FROM auth_days WHERE day > (SELECT min(day) FROM auth_days)),
+start AS (SELECT DISTINCT day FROM auth_days ORDER BY day OFFSET 1 LIMIT 1),
+sdays AS (SELECT DISTINCT CAST(start_time AS DATE) AS day FROM live_histories WHERE start_time IS NOT NULL),
+firsts AS (SELECT rid, min(CAST(start_time AS DATE)) AS d FROM live_histories WHERE start_time IS NOT NULL GROUP BY rid),
+hnew AS (SELECT d AS day, count(rid) AS new FROM firsts GROUP BY d),
+hact AS (SELECT CAST(start_time AS DATE) AS day, count(DISTINCT rid) AS active FROM live_histories
+         WHERE start_time IS NOT NULL GROUP BY 1),
+htot AS (SELECT sdays.day, count(DISTINCT l.rid) AS total FROM sdays
+         JOIN live_histories l ON CAST(l.start_time AS DATE) <= sdays.day GROUP BY sdays.day),
+h AS (SELECT sdays.day, hnew.new, hact.active, htot.total FROM sdays
+      LEFT JOIN hnew USING (day) LEFT JOIN hact USING (day) LEFT JOIN htot USING (day)),
+g AS (SELECT CAST(send_time AS DATE) AS day, count(DISTINCT compere_id) AS recipient, count(DISTINCT uuid) AS presenter,
+             CAST(sum(t_price) FILTER (WHERE money_type = 'vcy') AS DECIMAL(28,2)) AS vcy,
+             CAST(sum(t_price) FILTER (WHERE money_type = 'vfc') AS DECIMAL(28,2)) AS vfc
+      FROM income_log WHERE send_time IS NOT NULL GROUP BY 1),
+r AS (SELECT CAST(complete_time + INTERVAL 8 HOUR AS DATE) AS day, count(DISTINCT uuid) AS "user",
+             CAST(coalesce(sum(money), 0) AS DECIMAL(28,2)) AS amount
+      FROM payment_history WHERE complete_time IS NOT NULL GROUP BY 1),
+days AS (SELECT day FROM h UNION SELECT day FROM g UNION SELECT day FROM a UNION SELECT day FROM r)
+SELECT days.day, coalesce(h.new, 0) AS new, coalesce(h.active, 0) AS active, coalesce(h.total, 0) AS total,
+       coalesce(g.recipient, 0) AS recipient, coalesce(g.presenter, 0) AS presenter,
+       coalesce(g.vcy, 0) AS vcy, coalesce(g.vfc, 0) AS vfc, coalesce(a.reg, 0) AS reg, coalesce(a.login, 0) AS login,
+       coalesce(r."user", 0) AS "user", coalesce(r.amount, 0) AS amount
+FROM days LEFT JOIN h USING (day) LEFT JOIN g USING (day) LEFT JOIN a USING (day) LEFT JOIN r USING (day)
+WHERE days.day >= (SELECT day FROM start)
+"""
+
+
 def stamp_rows(spark: SparkSession, root: str, update_time: dt.datetime | None = None) -> DataFrame:
     """The history stamped with day key, processing date and update time."""
     return R.stamp(history_report(spark, root), update_time)

@@ -50,6 +50,24 @@ PAIRS = {
     "shifted_day_bucket": (jobs.shifted_day_bucket, jobs.SHIFTED_DAY_BUCKET_SQL),
     "epoch_to_day": (jobs.epoch_to_day_of_users, jobs.EPOCH_TO_DAY_SQL),
     "day_key": (jobs.day_key_of_show_days, jobs.DAY_KEY_SQL),
+    "union_logs": (jobs.union_logs, jobs.UNION_LOGS_SQL),
+    "parse_log_time": (jobs.parse_log_time, jobs.PARSE_LOG_TIME_SQL),
+    "bad_line_quarantine": (jobs.bad_line_quarantine, jobs.BAD_LINE_QUARANTINE_SQL),
+    "success_filter": (jobs.success_filter, jobs.SUCCESS_FILTER_SQL),
+    "request_prefix_filter": (jobs.request_prefix_filter, jobs.REQUEST_PREFIX_FILTER_SQL),
+    "request_regex_filter": (jobs.request_regex_filter, jobs.REQUEST_REGEX_FILTER_SQL),
+    "identity_enrichment": (jobs.identity_enrichment, jobs.IDENTITY_ENRICHMENT_SQL),
+    "auth_events": (jobs.auth_events, jobs.AUTH_EVENTS_SQL),
+    "auth_series": (jobs.auth_series, jobs.AUTH_SERIES_SQL),
+    "second_log_day": (jobs.second_log_day, jobs.SECOND_LOG_DAY_SQL),
+    "trim_partial_day": (jobs.trim_partial_day, jobs.TRIM_PARTIAL_DAY_SQL),
+    "user_logined": (jobs.user_logined, jobs.USER_LOGINED_SQL),
+    "dau": (jobs.dau, jobs.DAU_SQL),
+    "history_report": (jobs.history_report, jobs.HISTORY_REPORT_SQL),
+    "json_field": (jobs.json_field, jobs.JSON_FIELD_SQL),
+    "exclusion_filter": (jobs.exclusion_filter, jobs.EXCLUSION_FILTER_SQL),
+    "total_user": (jobs.total_user, jobs.TOTAL_USER_SQL),
+    "log_day_scan": (jobs.log_day_scan, jobs.LOG_DAY_SCAN_SQL),
 }
 
 TABLES = ["live_histories", "game_bonus_stats", "income_log", "payment_history", "users", "device", "access_lines"]
