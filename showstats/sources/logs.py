@@ -154,7 +154,19 @@ def archive_day(file: str | F.Column, base_name: str = LOG_BASE_NAME) -> F.Colum
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
-def day_files(files: DataFrame, day=None, base_name: str = LOG_BASE_NAME, days: DataFrame | None = None) -> DataFrame:
+def archive_days(files: DataFrame, base_name: str = LOG_BASE_NAME) -> DataFrame:
+    """Per host, its file names and the set of its archive days: one row per host.
+
+    Each row holds one entry per file the host keeps, so its size follows the
+    number of files, never the number of lines.
+    """
+    return files.groupBy("host").agg(
+        F.collect_set("file").alias("names"),
+        F.collect_set(archive_day("file", base_name)).alias("adays"),
+    )
+
+
+def day_files(files: DataFrame, day=None, base_name: str = LOG_BASE_NAME) -> DataFrame:
     """The files that can hold a report day's lines, per host.
 
     Archive A(D) ends a few minutes into day D+1's rotation, so day D's lines
@@ -162,48 +174,29 @@ def day_files(files: DataFrame, day=None, base_name: str = LOG_BASE_NAME, days:
     live file. Without A(D), read the live file and A(D+1) when it exists.
     Only ``.gz`` names count as archives.
 
-    The report days are ``day`` when given, else the ``day`` column of
-    ``days`` when given, else every day from each host's earliest to latest
-    archive day. Returns ``(host, report_day, file)``.
+    The report days are ``day`` when given, else every day from each host's
+    earliest to latest archive day. The file list is read once and grouped by
+    host; the choice is then made within each host's row. Returns
+    ``(host, report_day, file)``.
     """
-    archives = files.select("host", archive_day("file", base_name).alias("aday")).where(F.col("aday").isNotNull())
-    hosts = files.select("host").distinct()
+    per_host = archive_days(files, base_name)
     if day is not None:
-        days = hosts.select("host", F.lit(day).cast("date").alias("report_day"))
-    elif days is not None:
-        # One row of bounds, joined to each host and spread over the days.
-        bounds = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-        spread = hosts.join(F.broadcast(bounds), F.lit(True)).where(F.col("lo").isNotNull())
-        spread = spread.select("host", F.explode(F.sequence("lo", "hi")).alias("report_day"))
-        days = spread.join(days.select(F.col("day").alias("report_day")).distinct(), "report_day", "left_semi")
+        days = per_host.withColumn("report_day", F.lit(day).cast("date"))
     else:
-        spans = archives.groupBy("host").agg(F.min("aday").alias("lo"), F.max("aday").alias("hi"))
-        days = spans.select("host", F.explode(F.sequence("lo", "hi")).alias("report_day"))
-    have = archives.select("host", "aday").distinct()
-    cur = have.select("host", F.col("aday").alias("report_day"), F.lit(True).alias("has_cur"))
-    nxt = have.select("host", F.date_sub("aday", 1).alias("report_day"), F.lit(True).alias("has_next"))
-    flags = (
-        days.join(cur, ["host", "report_day"], "left")
-        .join(nxt, ["host", "report_day"], "left")
-        .select(
-            "host", "report_day",
-            F.coalesce("has_cur", F.lit(False)).alias("has_cur"),
-            F.coalesce("has_next", F.lit(False)).alias("has_next"),
-        )
-    )
+        span = F.sequence(F.array_min("adays"), F.array_max("adays"))
+        days = per_host.where(F.size("adays") > 0).withColumn("report_day", F.explode(span))
+    has_cur = F.array_contains("adays", F.col("report_day"))
+    has_next = F.array_contains("adays", F.date_add("report_day", 1))
     name = F.concat(F.lit(base_name + "-"), F.date_format(F.col("report_day"), "yyyyMMdd"), F.lit(".gz"))
     next_name = F.concat(F.lit(base_name + "-"), F.date_format(F.date_add("report_day", 1), "yyyyMMdd"), F.lit(".gz"))
-    chosen = flags.select(
-        "host", "report_day",
-        F.array_compact(F.array(
-            F.when(F.col("has_cur"), name),
-            F.when(F.col("has_next"), next_name),
-            F.when(~F.col("has_cur") | ~F.col("has_next"), F.lit(base_name)),
-        )).alias("files"),
+    candidates = F.array(
+        F.when(has_cur, name),
+        F.when(has_next, next_name),
+        F.when(~has_cur | ~has_next, F.lit(base_name)),
     )
-    out = chosen.select("host", "report_day", F.explode("files").alias("file"))
     # The live file is chosen by rule; keep only files that exist.
-    return out.join(files.select("host", "file").distinct(), ["host", "file"], "left_semi").select("host", "report_day", "file")
+    chosen = F.filter(candidates, lambda f: f.isNotNull() & F.array_contains(F.col("names"), f))
+    return days.select("host", "report_day", F.explode(chosen).alias("file"))
 
 
 def chosen_for_own_day(log: DataFrame, files: DataFrame, base_name: str = LOG_BASE_NAME) -> DataFrame:
@@ -215,11 +208,16 @@ def chosen_for_own_day(log: DataFrame, files: DataFrame, base_name: str = LOG_BA
     calendar of days is needed. Callers pass lines already reduced to
     distinct (host, file, day, ...) rows.
     """
-    archives = files.select("host", archive_day("file", base_name).alias("aday")).where(F.col("aday").isNotNull()).distinct()
-    cur = archives.select("host", F.col("aday").alias("log_date"), F.lit(True).alias("_has_cur"))
-    nxt = archives.select("host", F.date_sub("aday", 1).alias("log_date"), F.lit(True).alias("_has_next"))
-    # One row per archive file; the join strategy is left to adaptive execution.
-    joined = log.join(cur, ["host", "log_date"], "left").join(nxt, ["host", "log_date"], "left")
+    archives = files.select("host", archive_day("file", base_name).alias("aday")).where(F.col("aday").isNotNull())
+    # Archive A(X) tells day X that A(D) exists and day X-1 that A(D+1) does:
+    # one pass over the file list gives both flags per (host, day).
+    marks = archives.select("host", F.explode(F.array(
+        F.struct(F.col("aday").alias("log_date"), F.lit(True).alias("cur"), F.lit(False).alias("nxt")),
+        F.struct(F.date_sub("aday", 1).alias("log_date"), F.lit(False).alias("cur"), F.lit(True).alias("nxt")),
+    )).alias("m")).select("host", "m.*")
+    flags = marks.groupBy("host", "log_date").agg(F.bool_or("cur").alias("_has_cur"), F.bool_or("nxt").alias("_has_next"))
+    # One row per archive day and host; the join strategy is left to adaptive execution.
+    joined = log.join(flags, ["host", "log_date"], "left")
     has_cur = F.coalesce(F.col("_has_cur"), F.lit(False))
     has_next = F.coalesce(F.col("_has_next"), F.lit(False))
     name = F.concat(F.lit(base_name + "-"), F.date_format("log_date", "yyyyMMdd"), F.lit(".gz"))
