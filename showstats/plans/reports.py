@@ -67,12 +67,14 @@ def metrics_on(inputs_tables: SourceTables, log: DataFrame | None, spine: DataFr
                log_counts: DataFrame | None = None) -> DataFrame:
     """All eighteen metrics for every day of ``spine``; 0 where nothing qualifies.
 
-    Each source is aggregated once per day and joined onto the spine (one row
-    per day), total_compere is a running total, and total_user is one row
-    joined to every day. Without a spine, the days are those on which any
-    source has a row, taken from the per-day aggregates themselves so no
-    source is read twice (the shared shuffles are reused). ``log_counts``
-    replaces the log aggregate with precomputed ``(day, user_logined, dau)``.
+    Each source is aggregated once per day. With a spine (the daily report's
+    one day) the aggregates are joined onto it. Without one, the days are
+    those on which any source has a row: the per-day aggregates, each one row
+    per day, are stacked and grouped by day in one shuffle, so every source is
+    read once and no spine is computed apart from them. total_compere is a
+    running total over the days and total_user is one row joined to every day.
+    ``log_counts`` replaces the log aggregate with precomputed ``(day,
+    user_logined, dau)``.
     """
     t = inputs_tables
     sparse = [
@@ -85,9 +87,10 @@ def metrics_on(inputs_tables: SourceTables, log: DataFrame | None, spine: DataFr
         M.interactive_stats(t.live_histories, t.game_bonus_stats, spec, day),
     ]
     if spine is None:
-        spine = reduce(lambda a, b: a.unionByName(b), [s.select("day") for s in sparse[:-1]]).distinct()
-    hosts = M.host_counts(t.live_histories, spine, day)
-    joined = reduce(lambda a, b: a.join(b, "day", "left"), sparse, hosts)
+        joined = _all_days(sparse, M.host_first_day_counts(t.live_histories))
+    else:
+        hosts = M.host_counts(t.live_histories, spine, day)
+        joined = reduce(lambda a, b: a.join(b, "day", "left"), sparse, hosts)
     users = M.total_user(t.users, t.device, spec)
     # total_user is one row: the join against it is constant size.
     joined = joined.join(F.broadcast(users), F.lit(True), "left")
@@ -97,6 +100,25 @@ def metrics_on(inputs_tables: SourceTables, log: DataFrame | None, spine: DataFr
     )
 
 
+def _all_days(sparse: list[DataFrame], first_counts: DataFrame) -> DataFrame:
+    """Per-day aggregates with disjoint columns merged into one row per day with data.
+
+    Every input has at most one row per day, so the maximum of a column over
+    a day's stacked rows is that input's value (null when it has none).
+    ``first_counts`` (rooms' first days) feeds the running host total but
+    adds no day of its own.
+    """
+    parts = [s.withColumn("_has_data", F.lit(True)) for s in sparse] + [first_counts]
+    names = [c for p in parts for c in p.columns if c not in ("day", "_has_data")]
+    assert len(names) == len(set(names)), "per-day aggregates must not share metric columns"
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    per_day = stacked.where(F.col("day").isNotNull()).groupBy("day").agg(
+        *[F.max(c).alias(c) for c in [*names, "_has_data"]]
+    )
+    totals = running_total(per_day, "new_rooms", "total_compere")
+    return totals.where(F.col("_has_data")).withColumn("new_compere", F.coalesce("new_groups", F.lit(0)).cast("long"))
+
+
 def daily_report_rows(inputs: Inputs, day: dt.date, spec: ReportSpec = DEFAULT_SPEC, update_time=None) -> DataFrame:
     """The daily_statistics row of one day, reading only the log files chosen for the day."""
     spark = inputs.tables.live_histories.sparkSession
