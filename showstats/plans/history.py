@@ -8,13 +8,13 @@ the running host total is not carried over days without shows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showstats.functions.days import day_of
 from showstats.operators.calendar import distinct_days
 from showstats.operators.firstseen import cumulative_distinct_count
-from showstats.operators.series import align, drop_first_day, from_day, nth_day, zero_fill
+from showstats.operators.series import align, drop_first_day, nth_day, zero_fill
 from showstats.plans import logs as L
 from showstats.plans import metrics as M
 from showstats.spec import DEFAULT_SPEC, ReportSpec
@@ -81,8 +81,12 @@ def history_report(shows: DataFrame, gifts: DataFrame, payments: DataFrame, log:
     aligned = align([
         host_series(shows),
         gift_series(gifts, spec),
-        auth_series(events),
+        auth_series(events).withColumn("_auth", F.lit(True)),
         recharge_series(payments, spec),
     ])
     filled = zero_fill(aligned, HISTORY_COLUMNS[1:])
-    return from_day(filled, second_log_day(events)).select(*HISTORY_COLUMNS)
+    # The second log day is the earliest day of the trimmed auth series. It is
+    # read off the aligned rows, so the log is parsed once; the window holds
+    # one row per day, so one task takes the whole calendar.
+    start = F.min(F.when(F.col("_auth"), F.col("day"))).over(Window.partitionBy())
+    return filled.withColumn("_start", start).where(F.col("day") >= F.col("_start")).select(*HISTORY_COLUMNS)
