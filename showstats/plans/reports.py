@@ -89,8 +89,9 @@ def metrics_on(inputs_tables: SourceTables, log: DataFrame | None, spine: DataFr
     if spine is None:
         joined = _all_days(sparse, M.host_first_day_counts(t.live_histories))
     else:
-        hosts = M.host_counts(t.live_histories, spine, day)
-        joined = reduce(lambda a, b: a.join(b, "day", "left"), sparse, hosts)
+        per_day = _merge_days([*sparse, M.host_counts(t.live_histories, spine, day)])
+        # The spine is the report's days (one row for the daily report).
+        joined = spine.select("day").distinct().join(per_day, "day", "left")
     users = M.total_user(t.users, t.device, spec)
     # total_user is one row: the join against it is constant size.
     joined = joined.join(F.broadcast(users), F.lit(True), "left")
@@ -100,21 +101,25 @@ def metrics_on(inputs_tables: SourceTables, log: DataFrame | None, spine: DataFr
     )
 
 
-def _all_days(sparse: list[DataFrame], first_counts: DataFrame) -> DataFrame:
-    """Per-day aggregates with disjoint columns merged into one row per day with data.
+def _merge_days(parts: list[DataFrame]) -> DataFrame:
+    """Stack per-day frames with disjoint columns and keep one row per non-null day, in one shuffle.
 
     Every input has at most one row per day, so the maximum of a column over
     a day's stacked rows is that input's value (null when it has none).
+    """
+    names = [c for p in parts for c in p.columns if c != "day"]
+    names = list(dict.fromkeys(names))
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.where(F.col("day").isNotNull()).groupBy("day").agg(*[F.max(c).alias(c) for c in names])
+
+
+def _all_days(sparse: list[DataFrame], first_counts: DataFrame) -> DataFrame:
+    """Per-day aggregates merged into one row per day with data.
+
     ``first_counts`` (rooms' first days) feeds the running host total but
     adds no day of its own.
     """
-    parts = [s.withColumn("_has_data", F.lit(True)) for s in sparse] + [first_counts]
-    names = [c for p in parts for c in p.columns if c not in ("day", "_has_data")]
-    assert len(names) == len(set(names)), "per-day aggregates must not share metric columns"
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    per_day = stacked.where(F.col("day").isNotNull()).groupBy("day").agg(
-        *[F.max(c).alias(c) for c in [*names, "_has_data"]]
-    )
+    per_day = _merge_days([s.withColumn("_has_data", F.lit(True)) for s in sparse] + [first_counts])
     totals = running_total(per_day, "new_rooms", "total_compere")
     return totals.where(F.col("_has_data")).withColumn("new_compere", F.coalesce("new_groups", F.lit(0)).cast("long"))
 
