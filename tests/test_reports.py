@@ -47,3 +47,22 @@ def test_report_plans_have_no_python_or_cartesian_steps(spark, inputs):
         plan = _plan(df)
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
             assert bad not in plan
+
+
+def _scans_of(plan, table):
+    final = plan.split("== Initial Plan ==")[0]
+    return final.count(f"/{table}.parquet]")
+
+
+def test_each_report_reads_the_log_once(spark, inputs):
+    # Every report parses the access log in one scan; the file choice of the
+    # daily report reads the file list in one more.
+    cases = [
+        (R.rebuild_rows(inputs), 1),
+        (R.backfill_rows(inputs), 1),
+        (R.report_rows_all_days(inputs), 2),
+        (R.daily_report_rows(inputs, dt.date(2024, 1, 15)), 2),
+    ]
+    for df, scans in cases:
+        df.collect()
+        assert _scans_of(_plan(df), "access_lines") == scans
