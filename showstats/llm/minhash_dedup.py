@@ -249,3 +249,9 @@ def near_duplicates(documents: DataFrame, percent: int = 75, miss: float = 1e-4)
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
     )
+
+
+def without_copies(documents: DataFrame, **options) -> DataFrame:
+    """One document of each group of near-duplicates, with all columns, and all rows without an id."""
+    dropped = near_duplicates(documents, **options).where(~F.col("kept")).select("doc_id")
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)

@@ -217,21 +217,21 @@ def _within(rows: DataFrame, ranges: dict[str, tuple[int, int]]) -> DataFrame:
 
 
 def with_copies(documents: DataFrame, sources: Column, mix: Mix) -> DataFrame:
-    """documents with a column `copies`: how often the mix takes each row.
+    """documents with a column `__copies`: how often the mix takes each row.
 
     Works on the rows in place: only the plan's shares are sent to them.
     """
     spark = documents.sparkSession
     shares = spark.createDataFrame(
         [(p, s.full, s.below, list(s.also)) for p, s in mix.shares.items()],
-        "_pattern string, _full int, _below long, _also array<long>",
+        "__pattern string, __full int, __below long, __also array<long>",
     )
-    chosen = (F.col("_draw") < F.col("_below")) | F.array_contains("_also", F.col("_draw"))
+    chosen = (F.col("__draw") < F.col("__below")) | F.array_contains("__also", F.col("__draw"))
     return (
-        documents.withColumns({"_pattern": _pattern(sources), "_draw": _draw(mix.seed)})
-        .join(F.broadcast(shares), "_pattern", "left")
-        .withColumn("copies", F.coalesce(F.col("_full") + chosen.cast("int"), F.lit(0)))
-        .drop("_pattern", "_draw", "_full", "_below", "_also")
+        documents.withColumns({"__pattern": _pattern(sources), "__draw": _draw(mix.seed)})
+        .join(F.broadcast(shares), "__pattern", "left")
+        .withColumn("__copies", F.coalesce(F.col("__full") + chosen.cast("int"), F.lit(0)))
+        .drop("__pattern", "__draw", "__full", "__below", "__also")
     )
 
 
@@ -257,11 +257,11 @@ def mix_documents(documents: DataFrame, **options) -> DataFrame:
     return (
         with_copies(sized, F.col("sources"), mix)
         .join(F.broadcast(totals), F.col("source").eqNullSafe(F.col("named")))
-        .select("doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", (F.col("__copies") * F.col("size")).alias("taken"))
     )
 
 
 def mixed(documents: DataFrame, **options) -> DataFrame:
     """The documents of the mix, each row as often as it is taken, with the columns of documents."""
     repeated = with_copies(documents, F.array("source"), plan(sized_documents(documents), **options))
-    return repeated.where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*documents.columns)
+    return repeated.where("__copies > 0").withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies"))).select(*documents.columns)
