@@ -81,6 +81,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 25) -> DataFrame:
     found = _units_of(documents)
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version", "place")
     seen = found.groupBy("low", "high").agg(F.min(rank).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Stored, so that the join below has an exchange of its own, whose hot digests Spark can split.
+    seen = stored(spark, seen, "repeated-units")
     later = found.join(seen, ["low", "high"]).where(rank > F.col("earliest"))
     later = stored(
         spark, later.select("doc_id", "version", "place", "start", "end", "words", F.col("earliest.doc_id").alias("first_doc_id")), "repeats"
