@@ -13,6 +13,8 @@ def top_level_text(json_text: Column | str, key: str) -> Column:
     JSON null. Nested keys of the same name do not count.
     """
     col = F.col(json_text) if isinstance(json_text, str) else json_text
-    # get_json_object renders a JSON null as null and returns null for text
-    # that is not a complete JSON document.
-    return F.get_json_object(col, f"$.{key}")
+    # Read as the only element of an array, text after the object makes the
+    # document invalid; the strict parser also rejects single-quoted strings.
+    wrapped = F.concat(F.lit("["), col, F.lit("]"))
+    valid = F.try_parse_json(col).isNotNull() & (F.json_array_length(wrapped) == 1)
+    return F.when(valid, F.get_json_object(wrapped, f"$[0].{key}"))

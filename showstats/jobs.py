@@ -720,8 +720,10 @@ PARSE_LOG_TIME_SQL = LOG_LINES_SQL + """SELECT host, file, line_no, log_time FRO
 
 
 def bad_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Non-blank lines that cannot be parsed, with their raw text."""
-    return L.quarantined(access_lines(spark, root))
+    """Store the non-blank lines that cannot be parsed in a table of their own, and return it."""
+    path = work_path(spark, "quarantine")
+    L.quarantined(access_lines(spark, root)).write.parquet(path)
+    return L.read_quarantine(spark, path)
 
 
 BAD_LINE_QUARANTINE_SQL = LOG_LINES_SQL + """SELECT host, file, line_no, line FROM parsed WHERE log_time IS NULL
@@ -867,7 +869,8 @@ def dau_approx(spark: SparkSession, root: str) -> DataFrame:
     log = _log(spark, root)
     ok = (F.col("status") == DEFAULT_SPEC.success_status) & L.lf.starts_with("request", DEFAULT_SPEC.reg_device_prefix)
     ident = F.when(ok, F.nullif(identity_of("remote_user"), F.lit("")))
-    return log.groupBy(F.col("log_date").alias("day")).agg(F.approx_count_distinct(ident, 0.01).alias("dau_estimate"))
+    per_day = log.groupBy(F.col("log_date").alias("day")).agg(F.approx_count_distinct(ident, 0.01).alias("dau_estimate"))
+    return M.dense(per_day, "dau_estimate")
 
 
 def log_day_scan(spark: SparkSession, root: str) -> DataFrame:
@@ -947,21 +950,19 @@ def daily_report(spark: SparkSession, root: str,
                  processing_time: dt.datetime = dt.datetime.combine(DEFAULT_REPORT_DAY, dt.time(12))) -> DataFrame:
     """Run the daily report for the day of ``processing_time`` into a fresh daily_statistics table."""
     target = work_path(spark, "daily_statistics")
-    return R.daily_report(inputs(spark, root), target, processing_time)
+    return R.daily_report(inputs(spark, root), target, processing_time, quarantine=work_path(spark, "quarantine"))
 
 
 def daily_statistics_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """Daily-report rows for every day with data, upserted into a fresh table (twice, to show reruns agree)."""
+    """Daily-report rows for every day with data, upserted into a fresh table."""
     target = work_path(spark, "daily_statistics")
-    src = inputs(spark, root)
-    R.rebuild(src, target)
-    return R.rebuild(src, target)
+    return R.rebuild(inputs(spark, root), target, quarantine=work_path(spark, "quarantine"))
 
 
 def backfill(spark: SparkSession, root: str) -> DataFrame:
     """Store the history in a fresh daily_statistics table; returns the rows written."""
     target = work_path(spark, "daily_statistics")
-    return R.backfill(inputs(spark, root), target)
+    return R.backfill(inputs(spark, root), target, quarantine=work_path(spark, "quarantine"))
 
 
 def append_sink(spark: SparkSession, root: str) -> DataFrame:

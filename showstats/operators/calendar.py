@@ -6,7 +6,7 @@ A spine has one row per day, so its size is bounded by the date span (about
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,13 +30,25 @@ def fill_on_spine(spine: DataFrame, sparse: DataFrame, defaults: dict[str, objec
     )
 
 
+def fill_gaps(per_day: DataFrame, value: str) -> DataFrame:
+    """Every day from the earliest to the latest of a per-day frame; days that it lacks get 0.
+
+    Each day expands to those up to the next one, so the frame is computed once.
+    The window holds one row per day.
+    """
+    known = per_day.where(F.col("day").isNotNull()).select("day", value)
+    following = F.lead("day").over(Window.orderBy("day"))
+    until = F.coalesce(F.date_sub(following, 1), "day")
+    days = known.withColumn("_until", until).select("*", F.explode(F.sequence("day", "_until")).alias("_each"))
+    zero = F.lit(0).cast(per_day.schema[value].dataType)
+    return days.select(F.col("_each").alias("day"), F.when(F.col("_each") == F.col("day"), F.coalesce(value, zero)).otherwise(zero).alias(value))
+
+
 def running_total(df: DataFrame, value: str, out: str, day_col: str = "day") -> DataFrame:
     """Add the running sum of ``value`` in day order.
 
     The window has no partition key, so it runs in one task; callers apply it
     to one row per day only.
     """
-    from pyspark.sql import Window
-
     w = Window.orderBy(day_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(out, F.coalesce(F.sum(value).over(w), F.lit(0)).cast("long"))

@@ -23,6 +23,20 @@ def time_bucket(ts: Column | str, bucket_hours: int) -> Column:
     return F.floor(hours / F.lit(bucket_hours)).cast("long")
 
 
+def _spread(rows: DataFrame, room: str, start: str, end: str, occupied: DataFrame, bucket_hours: int) -> DataFrame:
+    """Each row once for every bucket ``_b`` from start to end that may hold a row of the other side.
+
+    Intervals of up to a week take all their buckets. Longer ones, such as a
+    show that was closed years later by mistake, take only buckets of their room
+    that are occupied, so their length does not matter.
+    """
+    held = rows.withColumns({"_first": time_bucket(start, bucket_hours), "_last": time_bucket(end, bucket_hours)})
+    long = (F.col("_last") - F.col("_first")) * bucket_hours > 7 * 24
+    short = held.where(~long).withColumn("_b", F.explode(F.sequence("_first", "_last")))
+    met = held.where(long).join(occupied.toDF(room, "_b").distinct(), room).where("_b between _first and _last")
+    return short.unionByName(met).drop("_first", "_last")
+
+
 def containment_pairs(shows: DataFrame, games: DataFrame, bucket_hours: int = 1) -> DataFrame:
     """Every (show, round) pair with the round wholly inside the show.
 
@@ -39,9 +53,8 @@ def containment_pairs(shows: DataFrame, games: DataFrame, bucket_hours: int = 1)
     s = shows.where(F.col("rid").isNotNull() & F.col("start_time").isNotNull() & F.col("close_time").isNotNull())
     g = games.where(F.col("room_id").isNotNull() & F.col("game_start").isNotNull() & F.col("game_end").isNotNull())
 
-    spread_shows = s.where(F.col("close_time") >= F.col("start_time")).withColumn(
-        "_b", F.explode(F.sequence(time_bucket("start_time", bucket_hours), time_bucket("close_time", bucket_hours)))
-    )
+    rounds = g.select("room_id", time_bucket("game_start", bucket_hours))
+    spread_shows = _spread(s.where(F.col("close_time") >= F.col("start_time")), "rid", "start_time", "close_time", rounds, bucket_hours)
     start_games = g.withColumn("_b", time_bucket("game_start", bucket_hours))
     inside = spread_shows.join(
         start_games,
@@ -52,9 +65,8 @@ def containment_pairs(shows: DataFrame, games: DataFrame, bucket_hours: int = 1)
         & (start_games["game_end"] <= spread_shows["close_time"]),
     )
 
-    backwards = g.where(F.col("game_end") < F.col("game_start")).withColumn(
-        "_b", F.explode(F.sequence(time_bucket("game_end", bucket_hours), time_bucket("game_start", bucket_hours)))
-    )
+    closes = s.select("rid", time_bucket("close_time", bucket_hours))
+    backwards = _spread(g.where(F.col("game_end") < F.col("game_start")), "room_id", "game_end", "game_start", closes, bucket_hours)
     close_shows = s.withColumn("_b", time_bucket("close_time", bucket_hours))
     after = close_shows.join(
         backwards,

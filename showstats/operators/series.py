@@ -33,11 +33,6 @@ def nth_day(df: DataFrame, n: int, day: str = "day", out: str = "start_day") ->
 
 def drop_first_day(df: DataFrame, day: str = "day") -> DataFrame:
     """Drop the rows of the earliest day of a series."""
-    # A one-row frame: the broadcast side of the inequality join is constant size.
-    first = df.agg(F.min(day).alias("_first"))
-    return df.join(F.broadcast(first), F.col(day) > F.col("_first"), "inner").drop("_first")
-
-
-def from_day(df: DataFrame, start: DataFrame, day: str = "day", start_col: str = "start_day") -> DataFrame:
-    """Keep rows on or after the day held by the one-row frame ``start`` (none when it is empty)."""
-    return df.join(F.broadcast(start.select(start_col)), F.col(day) >= F.col(start_col), "inner").drop(start_col)
+    # A series has one row per day, so one task can hold it; the source is read once.
+    first = F.min(day).over(Window.partitionBy())
+    return df.withColumn("_first", first).where(F.col(day) > F.col("_first")).drop("_first")

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from showstats.functions import logfields as lf
 from showstats.schemas import LOG_FIELDS
+from showstats.session import work_path
 from showstats.spec import DEFAULT_SPEC, ReportSpec
 
 KEY = ["host", "file", "line_no"]
+SOURCE_KEY = ["host", "origin", "line_no"]
 LOG_COLUMNS = [
     "host", "file", "line_no", "ip_addr", "bar", "remote_user", "log_time", "timezone", "request",
     "status", "body_size", "http_referrer", "user_agent", "forwarded", "log_date",
@@ -62,11 +64,6 @@ def quarantined(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("log_time").isNull()).select("host", "file", "line_no", "line")
 
 
-def with_identity(log: DataFrame) -> DataFrame:
-    """Add the account identity parsed from each line's auth token."""
-    return log.withColumn("identity", lf.identity("remote_user"))
-
-
 def successful(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     """Lines whose status text is exactly the success status."""
     return log.where(F.col("status") == F.lit(spec.success_status))
@@ -96,32 +93,71 @@ def auth_events(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
     )
 
 
+REPORT_COLUMNS = ["host", "file", "line_no", "log_time", "remote_user", "request", "status", "log_date"]
+
+
+def parse_apart(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """The valid log with the columns that reports read; bad lines go to the quarantine table.
+
+    Every line is parsed once, into a table in the shared working folder that
+    feeds both. Bad lines that the quarantine holds already are not added again.
+    """
+    parsed = parse_lines(lines)
+    bad = F.when(F.col("log_time").isNull(), F.col("line")).alias("line")
+    path = work_path(spark, "parsed-log")
+    parsed.select(*REPORT_COLUMNS, bad).write.parquet(path)
+    kept = spark.read.parquet(path)
+    _quarantine(spark, with_origin(kept.where("log_time is null").select(*KEY, "line"), lines), quarantine_path)
+    return kept.where("log_time is not null").select(*REPORT_COLUMNS)
+
+
+def with_origin(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add ``origin``, which identifies a log file by its content instead of its name.
+
+    The live file's name is used again after each rotation, and its lines return
+    under an archive's name. What stays is the file's first non-blank line, whose
+    hash is the origin; a file that grows keeps it.
+    """
+    first = lines.where(~lf.is_blank("line")).groupBy("host", "file").agg(F.min(F.struct("line_no", "line")).alias("first"))
+    return rows.join(first.select("host", "file", F.xxhash64("first").alias("origin")), ["host", "file"])
+
+
+def _quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
+    from showstats.plans.sinks import read_or_empty
+
+    bad = bad.select(*KEY, "line", "origin")
+    stored = read_or_empty(spark, path, bad.schema)
+    if stored is not None:
+        bad = bad.join(stored.select(*SOURCE_KEY), SOURCE_KEY, "left_anti")
+    bad.write.mode("append").parquet(path)
+
+
 def ingest(spark: SparkSession, lines: DataFrame, log_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Append parsed lines to a log table partitioned by ``log_date`` and bad lines to a quarantine table.
 
-    Idempotent: a line whose key ``(host, file, line_no)`` is already stored is
-    not added again, so ingesting a file twice (or a live file that grew) adds
-    only new lines. The existing keys are read only for the days being written,
-    which the day partitioning prunes. Returns the two tables as stored.
+    A line is known by its host, its file's origin (see :func:`with_origin`) and
+    its number. Ingesting a file again adds nothing, a live file that grew adds
+    its new lines, a rotated file that returns as an archive adds what was not
+    read before, and the new live file's lines are all new. Existing keys are
+    read only for the days being written. Returns the two tables as stored.
     """
     from showstats.plans.sinks import read_or_empty
 
-    parsed = parse_lines(lines)
-    good = parsed.where(F.col("log_time").isNotNull()).select(*LOG_COLUMNS)
-    bad = parsed.where(F.col("log_time").isNull()).select("host", "file", "line_no", "line")
-
+    parsed = with_origin(parse_lines(lines), lines)
+    good = parsed.where(F.col("log_time").isNotNull()).select(*LOG_COLUMNS, "origin")
     stored = read_or_empty(spark, log_path, good.schema)
     if stored is not None:
         days = good.select("log_date").distinct()
-        known = stored.join(days, "log_date", "left_semi").select(*KEY, "log_date")
-        good = good.join(known, [*KEY, "log_date"], "left_anti")
+        known = stored.join(days, "log_date", "left_semi").select(*SOURCE_KEY, "log_date")
+        good = good.join(known, [*SOURCE_KEY, "log_date"], "left_anti")
     good.write.mode("append").partitionBy("log_date").parquet(log_path)
-
-    stored_bad = read_or_empty(spark, quarantine_path, bad.schema)
-    if stored_bad is not None:
-        bad = bad.join(stored_bad.select(*KEY), KEY, "left_anti")
-    bad.write.mode("append").parquet(quarantine_path)
+    _quarantine(spark, parsed.where(F.col("log_time").isNull()), quarantine_path)
     return (
-        spark.read.parquet(log_path).select(*LOG_COLUMNS),
-        spark.read.parquet(quarantine_path).select("host", "file", "line_no", "line"),
+        spark.read.schema(good.schema).parquet(log_path).select(*LOG_COLUMNS),
+        read_quarantine(spark, quarantine_path),
     )
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The stored lines that could not be parsed."""
+    return spark.read.parquet(path).select(*KEY, "line")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from showstats.functions.days import day_of, epoch_day_bounds, epoch_to_day, shifted_day
 from showstats.functions.json import top_level_text
-from showstats.operators.calendar import day_range, fill_on_spine, running_total
+from showstats.operators.calendar import day_range, fill_gaps, fill_on_spine, running_total
 from showstats.operators.intervals import shows_sharing_a_game
 from showstats.plans import logs as L
 from showstats.schemas import MONEY_SUM
@@ -258,7 +258,8 @@ def dense(sparse: DataFrame, metric: str, spine_source: DataFrame | None = None)
     """One metric on every day from the earliest to the latest day; 0 when absent.
 
     The range comes from ``spine_source`` when given, else from the per-day
-    rows themselves, so the source is not scanned a second time.
+    rows themselves.
     """
-    spine = day_range(sparse if spine_source is None else spine_source)
-    return fill_on_spine(spine, sparse.select("day", metric), {metric: 0})
+    if spine_source is None:
+        return fill_gaps(sparse, metric)
+    return fill_on_spine(day_range(spine_source), sparse.select("day", metric), {metric: 0})

@@ -16,7 +16,7 @@ from showstats.plans import logs as L
 from showstats.plans import metrics as M
 from showstats.plans import sinks
 from showstats.schemas import DAILY_STATISTICS_COLUMNS, METRIC_COLUMNS
-from showstats.sources.logs import LogStore, chosen_for_own_day, day_files
+from showstats.sources.logs import LogStore, chosen_for_own_day, day_files, names_for_day
 from showstats.sources.tables import SourceTables
 from showstats.spec import DEFAULT_SPEC, ReportSpec
 
@@ -29,18 +29,16 @@ def business_now(spec: ReportSpec = DEFAULT_SPEC) -> dt.datetime:
 
 def report_day(processing_time: dt.datetime | None = None, now: dt.datetime | None = None,
                spec: ReportSpec = DEFAULT_SPEC) -> dt.date:
-    """The day a run reports on.
+    """The day a run reports on: the date one hour before ``processing_time`` (default now).
 
-    The date of ``processing_time`` (default now), or the day before during
-    hour 0 so the first run after midnight completes yesterday. A time in an
-    hour later than the current hour is rejected.
+    The first run after midnight thus completes yesterday. Times in an hour that
+    has not begun yet are rejected.
     """
     now = now or business_now(spec)
-    current_hour = now.replace(minute=0, second=0, microsecond=0)
-    t = processing_time or now
-    if t.replace(minute=0, second=0, microsecond=0) > current_hour:
-        raise ValueError(f"processing time {t} lies in a future hour")
-    return t.date() - dt.timedelta(days=1) if t.hour == 0 else t.date()
+    time = processing_time or now
+    if time >= now.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1):
+        raise ValueError(f"processing time {time} lies in an hour after {now}")
+    return (time - dt.timedelta(hours=1)).date()
 
 
 @dataclass(frozen=True)
@@ -124,46 +122,43 @@ def _all_days(sparse: list[DataFrame], first_counts: DataFrame) -> DataFrame:
     return totals.where(F.col("_has_data")).withColumn("new_compere", F.coalesce("new_groups", F.lit(0)).cast("long"))
 
 
-def daily_report_rows(inputs: Inputs, day: dt.date, spec: ReportSpec = DEFAULT_SPEC, update_time=None) -> DataFrame:
+def _log(inputs: Inputs, lines: DataFrame, quarantine: str | None) -> DataFrame:
+    """The valid log of the lines; with a quarantine path, bad lines are stored there from the same parse."""
+    return L.parse_apart(lines.sparkSession, lines, quarantine) if quarantine else L.valid_log(lines)
+
+
+def daily_report_rows(inputs: Inputs, day: dt.date, spec: ReportSpec = DEFAULT_SPEC, update_time=None,
+                      quarantine: str | None = None) -> DataFrame:
     """The daily_statistics row of one day, reading only the log files chosen for the day."""
     spark = inputs.tables.live_histories.sparkSession
-    files = day_files(inputs.logs.files(), day, spec.log_base_name).select("host", "file")
-    log = L.valid_log(inputs.logs.lines_of(files)).where(F.col("log_date") == F.lit(day))
+    listed = inputs.logs.files(names_for_day(day, spec.log_base_name))
+    files = day_files(listed, day, spec.log_base_name).select("host", "file")
+    log = _log(inputs, inputs.logs.lines_of(files), quarantine).where(F.col("log_date") == F.lit(day))
     spine = spark.createDataFrame([(day,)], "day date")
     return stamp(metrics_on(inputs.tables, log, spine, spec, day), update_time, spec)
 
 
 def daily_report(inputs: Inputs, target: str, processing_time: dt.datetime | None = None,
-                 spec: ReportSpec = DEFAULT_SPEC, now: dt.datetime | None = None, update_time=None) -> DataFrame:
+                 spec: ReportSpec = DEFAULT_SPEC, now: dt.datetime | None = None, update_time=None,
+                 quarantine: str | None = None) -> DataFrame:
     """Compute the eighteen metrics of the report day and upsert its row into ``target``.
 
+    Log lines that cannot be parsed are stored in the table at ``quarantine``.
+
     A rerun of a day replaces all columns of that day's row and leaves other
     days untouched. Returns the stored row.
     """
     spark = inputs.tables.live_histories.sparkSession
     day = report_day(processing_time, now, spec)
-    rows = daily_report_rows(inputs, day, spec, update_time)
+    rows = daily_report_rows(inputs, day, spec, update_time, quarantine)
     stored = sinks.upsert_days(spark, rows, target)
     return stored.where(F.col("processing_date") == F.lit(day))
 
 
-def data_days(inputs_tables: SourceTables, log: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
-    """Every day on which some source has a row (users by their +08:00 creation day)."""
-    t = inputs_tables
-    parts = [
-        t.live_histories.select(day_of("start_time").alias("day")),
-        t.game_bonus_stats.select(day_of("game_start").alias("day")),
-        t.income_log.select(day_of("send_time").alias("day")),
-        t.payment_history.select(day_of("complete_time").alias("day")),
-        t.users.select(epoch_to_day("created", spec.offset_seconds).alias("day")),
-        log.select(F.col("log_date").alias("day")),
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts).where(F.col("day").isNotNull()).distinct()
-
-
-def rebuild_rows(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update_time=None) -> DataFrame:
+def rebuild_rows(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update_time=None,
+                 quarantine: str | None = None) -> DataFrame:
     """Daily-report definitions for every day with data; logs count whatever file holds the line."""
-    log = L.valid_log(inputs.logs.lines())
+    log = _log(inputs, inputs.logs.lines(), quarantine)
     return stamp(metrics_on(inputs.tables, log, None, spec), update_time, spec)
 
 
@@ -187,10 +182,11 @@ def report_rows_all_days(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update
     return stamp(metrics_on(inputs.tables, None, None, spec, log_counts=counts), update_time, spec)
 
 
-def rebuild(inputs: Inputs, target: str, spec: ReportSpec = DEFAULT_SPEC, update_time=None) -> DataFrame:
+def rebuild(inputs: Inputs, target: str, spec: ReportSpec = DEFAULT_SPEC, update_time=None,
+            quarantine: str | None = None) -> DataFrame:
     """Upsert every day's daily-report row into ``target``; running it twice leaves the same rows."""
     spark = inputs.tables.live_histories.sparkSession
-    return sinks.upsert_days(spark, rebuild_rows(inputs, spec, update_time), target)
+    return sinks.upsert_days(spark, rebuild_rows(inputs, spec, update_time, quarantine), target)
 
 
 BACKFILL_NAMES = {
@@ -200,23 +196,24 @@ BACKFILL_NAMES = {
 }
 
 
-def backfill_rows(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update_time=None) -> DataFrame:
+def backfill_rows(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update_time=None,
+                  quarantine: str | None = None) -> DataFrame:
     """history_report stamped and named as daily_statistics columns; unreported metrics null."""
     t = inputs.tables
-    log = L.valid_log(inputs.logs.lines())
+    log = _log(inputs, inputs.logs.lines(), quarantine)
     hist = H.history_report(t.live_histories, t.income_log, t.payment_history, log, spec)
     renamed = hist.select("day", *[F.col(k).alias(v) for k, v in BACKFILL_NAMES.items()])
     return sinks.conform(stamp(renamed, update_time, spec))
 
 
 def backfill(inputs: Inputs, target: str, spec: ReportSpec = DEFAULT_SPEC, overwrite: bool = False,
-             update_time=None) -> DataFrame:
+             update_time=None, quarantine: str | None = None) -> DataFrame:
     """Store the history in ``target``; stored days stay unless ``overwrite``. Returns the rows written."""
     spark = inputs.tables.live_histories.sparkSession
-    return sinks.append_new_days(spark, backfill_rows(inputs, spec, update_time), target, overwrite)
+    return sinks.append_new_days(spark, backfill_rows(inputs, spec, update_time, quarantine), target, overwrite)
 
 
 __all__ = [
-    "Inputs", "report_day", "stamp", "metrics_on", "daily_report_rows", "daily_report", "data_days",
+    "Inputs", "report_day", "stamp", "metrics_on", "daily_report_rows", "daily_report",
     "rebuild_rows", "rebuild", "backfill_rows", "backfill", "DAILY_STATISTICS_COLUMNS",
 ]

@@ -121,6 +121,9 @@ def append_new_days(spark: SparkSession, rows: DataFrame, path: str, overwrite:
     """
     rows = conform(rows)
     if overwrite:
+        # Pinned, so that what is returned is what was stored.
+        ensure_checkpoint_dir(spark)
+        rows = rows.checkpoint(eager=True)
         upsert_rows(spark, rows, path, ["id"], "processing_date")
         return rows
     stored = read_rows(spark, path, DAILY_STATISTICS)

@@ -33,12 +33,6 @@ def build_session(app_name: str = "showstats", master: str | None = None, **conf
     return builder.getOrCreate()
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
-    for key, value in JOB_SETTINGS.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 

@@ -14,6 +14,8 @@ Two stores expose the same interface, a DataFrame of raw lines
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +36,8 @@ def read_log_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """
     if not paths:
         return spark.createDataFrame([], "host string, file string, line_no bigint, line string")
-    raw = spark.read.text(paths).select(
+    # Only a line feed ends a line: a carriage return belongs to the text.
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -57,24 +60,14 @@ def read_log_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def needs_spreading(table: DataFrame) -> bool:
-    """True when a plain table scan has fewer splits than the cluster has cores.
-
-    Splitting lines is CPU-bound regex work. A large table already has many
-    splits and needs no shuffle; a small one stored as a single Parquet row
-    group would otherwise be parsed by one task. Ask a scan only: asking a
-    plan with shuffles for its partitions would run them.
-    """
-    return table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
-
-
 class LogStore:
     """Raw access log lines and the files that hold them."""
 
     def lines(self) -> DataFrame:
         raise NotImplementedError
 
-    def files(self) -> DataFrame:
+    def files(self, names: list[str] | None = None) -> DataFrame:
+        """``(host, file)`` of all files, or of those with the given names."""
         raise NotImplementedError
 
     def lines_of(self, files: DataFrame) -> DataFrame:
@@ -87,23 +80,17 @@ class TableLogStore(LogStore):
 
     def __init__(self, lines: DataFrame, base_name: str = LOG_BASE_NAME):
         self._lines = lines.select("host", "file", "line_no", "line")
-        self._spread = needs_spreading(self._lines)
         self.base_name = base_name
 
-    def _ready(self, lines: DataFrame) -> DataFrame:
-        if self._spread:
-            return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
-        return lines
-
     def lines(self) -> DataFrame:
-        return self._ready(self._lines.where(F.col("file").startswith(self.base_name)))
+        return self._lines
 
-    def files(self) -> DataFrame:
-        return self._lines.where(F.col("file").startswith(self.base_name)).select("host", "file").distinct()
+    def files(self, names: list[str] | None = None) -> DataFrame:
+        named = F.col("file").isin(names) if names else F.col("file").startswith(self.base_name)
+        return self._lines.where(named).select("host", "file").distinct()
 
     def lines_of(self, files: DataFrame) -> DataFrame:
-        # The file list is one row per (host, file): tiny next to the lines.
-        return self._ready(self._lines.join(F.broadcast(files.select("host", "file")), ["host", "file"], "left_semi"))
+        return self._lines.join(files.select("host", "file"), ["host", "file"], "left_semi")
 
 
 class DirectoryLogStore(LogStore):
@@ -124,9 +111,9 @@ class DirectoryLogStore(LogStore):
             raise
         return sorted(listed)
 
-    def files(self) -> DataFrame:
+    def files(self, names: list[str] | None = None) -> DataFrame:
         rows = [tuple(p.rstrip("/").split("/")[-2:]) for p in self.paths()]
-        return self.spark.createDataFrame(rows, FILES_SCHEMA)
+        return self.spark.createDataFrame([r for r in rows if not names or r[1] in names], FILES_SCHEMA)
 
     def lines(self) -> DataFrame:
         return read_log_lines(self.spark, self.paths())
@@ -166,6 +153,11 @@ def archive_days(files: DataFrame, base_name: str = LOG_BASE_NAME) -> DataFrame:
     )
 
 
+def names_for_day(day: dt.date, base_name: str = LOG_BASE_NAME) -> list[str]:
+    """The only file names that can hold a day's lines: its archive, the next day's, and the live file."""
+    return [base_name, *(f"{base_name}-{day + dt.timedelta(days=k):%Y%m%d}.gz" for k in (0, 1))]
+
+
 def day_files(files: DataFrame, day=None, base_name: str = LOG_BASE_NAME) -> DataFrame:
     """The files that can hold a report day's lines, per host.
 

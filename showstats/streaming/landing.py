@@ -16,11 +16,15 @@ from pyspark.sql import types as T
 from showstats.plans.sinks import read_or_empty
 
 
+FILES_PER_DAY = 8
+
+
 def land(rows: DataFrame, path: str, batch_id: int, day: str | None = "day") -> None:
     """Write a batch's rows under its batch id (and day), replacing an earlier attempt."""
     parts = [day, "batch_id"] if day else ["batch_id"]
-    # One task per day writes that day's file, so a batch adds one file per day.
-    rows = rows.repartition(day) if day else rows.coalesce(1)
+    if day:
+        # A day's rows go to a few tasks by a hash of the row, so that today's rows do not all meet in one.
+        rows = rows.repartition(day, F.pmod(F.xxhash64(*rows.columns), F.lit(FILES_PER_DAY)))
     (
         rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")

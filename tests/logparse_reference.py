@@ -65,17 +65,5 @@ def parse_time(text: str | None) -> dt.datetime | None:
         return None
 
 
-def identity(token: str | None) -> str | None:
-    if token is None:
-        return None
-    if len(token.encode("utf-8")) <= 37:
-        return ""
-    if "." in token:
-        return token.split(".")[1]
-    if "-" in token:
-        return token.rsplit("-", 1)[1]
-    return None
-
-
 def is_blank(line: str) -> bool:
     return line.strip(" ") == ""

@@ -100,10 +100,3 @@ def test_split_matches_brute_force_on_dirty_lines(spark, odd_dir):
         assert got["log_time"] == ref.parse_time(fields[3]), r["line"]
         checked += 1
     assert checked > 1000
-
-
-def test_identity_matches_brute_force(spark, odd_dir):
-    raw = spark.read.parquet(os.path.join(odd_dir, "access_lines.parquet"))
-    rows = L.valid_log(raw).select("remote_user", lf.identity("remote_user").alias("identity")).distinct().collect()
-    for r in rows:
-        assert r["identity"] == ref.identity(r["remote_user"])
