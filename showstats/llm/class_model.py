@@ -26,7 +26,7 @@ from showstats.llm.storage import stored
 from showstats.llm.words import LOWER, Texts, texts
 
 #: Units of the clustering: frequent words, endings of rarer words, and the text's end.
-TOP, ENDINGS = 1000, 255
+TOP, ENDINGS = 700, 127
 UNITS = TOP + ENDINGS + 1
 END_UNIT = UNITS - 1
 SMOOTHING = 0.1
@@ -186,6 +186,22 @@ def _fit(training: DataFrame, frequent, units: np.ndarray, kinds: np.ndarray, cl
     return ClassModel(np.log10(transition)[of][:, of].astype(np.float32), np.log10(totals)[of])
 
 
+def _most_frequent(counts: DataFrame, most: int):
+    """The words from some count on, at most `most` of them.
+
+    The count is read off a histogram of at most 64 * 32 steps, so that only the
+    chosen words reach the driver.
+    """
+    step = F.floor(F.log2("n") * 32)
+    total, least = 0, None
+    for at, n in sorted(counts.groupBy(step).count().collect(), reverse=True):
+        total += n
+        if total > most:
+            break
+        least = at
+    return counts.where(step >= least if least is not None else F.lit(False)).toPandas()
+
+
 def score(
     documents: DataFrame, folds: int = 10, held_out: int = 0, classes: int = 64, frequent_words: int = 1 << 18
 ) -> DataFrame:
@@ -207,7 +223,7 @@ def score(
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n, v = total + ends, kinds + (ends > 0)
 
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent_words).toPandas()
+    top = _most_frequent(counts, frequent_words).sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     top["unit"] = np.where(np.arange(len(top)) < TOP, np.arange(len(top)), -1)
     units, words = np.zeros(UNITS), np.zeros(UNITS)
     units[: min(TOP, len(top))], words[: min(TOP, len(top))] = top.n[:TOP], 1
