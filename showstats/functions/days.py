@@ -28,6 +28,12 @@ def shifted_day(ts: Column | str, hours: int) -> Column:
     return F.to_date(col + F.make_dt_interval(F.lit(0), F.lit(hours)))
 
 
+def wall_micros(ts: str) -> Column:
+    """Microseconds of a wall-clock timestamp since 1970-01-01 00:00, whatever the session's time zone."""
+    minutes = (F.unix_date(F.to_date(ts)).cast("long") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), F.col(ts)) * 1_000_000).cast("long")
+
+
 def epoch_to_day(epoch_seconds: Column | str, offset_seconds: int = DEFAULT_OFFSET_SECONDS) -> Column:
     """Business day of an epoch-second instant: floor((s + offset) / 86400) days after 1970-01-01.
 

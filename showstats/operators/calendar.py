@@ -30,18 +30,19 @@ def fill_on_spine(spine: DataFrame, sparse: DataFrame, defaults: dict[str, objec
     )
 
 
-def fill_gaps(per_day: DataFrame, value: str) -> DataFrame:
+def fill_gaps(per_day: DataFrame, *values: str) -> DataFrame:
     """Every day from the earliest to the latest of a per-day frame; days that it lacks get 0.
 
     Each day expands to those up to the next one, so the frame is computed once.
     The window holds one row per day.
     """
-    known = per_day.where(F.col("day").isNotNull()).select("day", value)
+    known = per_day.where(F.col("day").isNotNull()).select("day", *values)
     following = F.lead("day").over(Window.orderBy("day"))
     until = F.coalesce(F.date_sub(following, 1), "day")
     days = known.withColumn("_until", until).select("*", F.explode(F.sequence("day", "_until")).alias("_each"))
-    zero = F.lit(0).cast(per_day.schema[value].dataType)
-    return days.select(F.col("_each").alias("day"), F.when(F.col("_each") == F.col("day"), F.coalesce(value, zero)).otherwise(zero).alias(value))
+    known_day, schema = F.col("_each") == F.col("day"), per_day.schema
+    filled = [F.coalesce(F.when(known_day, F.col(v)), F.lit(0).cast(schema[v].dataType)).alias(v) for v in values]
+    return days.select(F.col("_each").alias("day"), *filled)
 
 
 def running_total(df: DataFrame, value: str, out: str, day_col: str = "day") -> DataFrame:

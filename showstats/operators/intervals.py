@@ -81,6 +81,14 @@ def containment_pairs(shows: DataFrame, games: DataFrame, bucket_hours: int = 1)
     return inside.select(*cols).unionByName(after.select(*cols))
 
 
+def events_inside(shows: DataFrame, events: DataFrame, room: str, at: str, bucket_hours: int = 1) -> DataFrame:
+    """Every (show, event) pair of one room with the event's time from the show's start to its close."""
+    held = events.where(F.col(room).isNotNull() & F.col(at).isNotNull()).withColumnRenamed(room, "rid")
+    held = held.withColumn("_b", time_bucket(at, bucket_hours))
+    spread = _spread(shows.where("close_time >= start_time"), "rid", "start_time", "close_time", held.select("rid", "_b"), bucket_hours)
+    return spread.join(held, ["rid", "_b"]).where(F.col(at).between(F.col("start_time"), F.col("close_time"))).drop("_b")
+
+
 def flag_shows_with_game(shows: DataFrame, games: DataFrame, bucket_hours: int = 1) -> DataFrame:
     """Each show row with ``has_game``: true when some round of its room lies inside it.
 

@@ -162,7 +162,8 @@ def rebuild_rows(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update_time=No
     return stamp(metrics_on(inputs.tables, log, None, spec), update_time, spec)
 
 
-def report_rows_all_days(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update_time=None) -> DataFrame:
+def report_rows_all_days(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update_time=None,
+                         quarantine: str | None = None) -> DataFrame:
     """The daily report's row of every day with data, all days in one job.
 
     As in the daily report, a day's logins and active devices come only from
@@ -170,7 +171,7 @@ def report_rows_all_days(inputs: Inputs, spec: ReportSpec = DEFAULT_SPEC, update
     each valid line is flagged by whether its file is chosen for its own day,
     and every valid line still marks its day as one with data.
     """
-    log = L.valid_log(inputs.logs.lines())
+    log = _log(inputs, inputs.logs.lines(), quarantine)
     # Reduce lines to distinct identities per file and day before the file
     # choice is joined: the choice needs only (host, file, day).
     ids = M.log_identities(log, spec, keep=("host", "file")).withColumnRenamed("day", "log_date").distinct()

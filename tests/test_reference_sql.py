@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from showstats import jobs
+from showstats import host_jobs, jobs, user_jobs
 
 PAIRS = {
     "table_scan": (jobs.table_scan, jobs.TABLE_SCAN_SQL),
@@ -68,6 +68,13 @@ PAIRS = {
     "exclusion_filter": (jobs.exclusion_filter, jobs.EXCLUSION_FILTER_SQL),
     "total_user": (jobs.total_user, jobs.TOTAL_USER_SQL),
     "log_day_scan": (jobs.log_day_scan, jobs.LOG_DAY_SCAN_SQL),
+    "host_retention": (host_jobs.host_retention, host_jobs.HOST_RETENTION_SQL),
+    "gift_per_show": (host_jobs.gift_per_show, host_jobs.GIFT_PER_SHOW_SQL),
+    "host_monthly_statement": (host_jobs.host_monthly_statement, host_jobs.HOST_MONTHLY_STATEMENT_SQL),
+    "access_log_table_metrics": (user_jobs.access_log_table_metrics, user_jobs.ACCESS_LOG_TABLE_METRICS_SQL),
+    "rolling_active_users": (user_jobs.rolling_active_users, user_jobs.ROLLING_ACTIVE_USERS_SQL),
+    "active_user_conversion": (user_jobs.active_user_conversion, user_jobs.ACTIVE_USER_CONVERSION_SQL),
+    "log_coverage": (user_jobs.log_coverage, user_jobs.LOG_COVERAGE_SQL),
 }
 
 TABLES = ["live_histories", "game_bonus_stats", "income_log", "payment_history", "users", "device", "access_lines"]
