@@ -3,7 +3,8 @@
 A unit is a line, or a sentence within one. Units are normalised (A-Z in lower
 case, white space and edge punctuation aside) and hashed to 128 bits. Of each
 digest the earliest occurrence stays. Later ones go where they form a run of
-enough words; single short lines that recur by chance are left alone.
+enough words or make up a whole line. Very short lines, and short sentences
+within other text, recur by chance and are left alone.
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ STOPS = np.isin(np.arange(256), np.frombuffer(b".!?", dtype=np.uint8))
 
 
 def units(t: Texts) -> dict[str, np.ndarray]:
-    """The units with a word of all documents: row, byte range, words, and two 64-bit digests of the words."""
+    """The units with a word of all documents: row, byte range, words, and two 64-bit digests of the words.
+
+    line holds the number of words of the whole line at its first unit, and 0 at the others.
+    """
     ends_sentence = np.zeros(len(t.data), dtype=bool)
     if len(t.data):
         ends_sentence[1:] = STOPS[t.data[:-1]] & SPACE[t.data[1:]]
@@ -38,7 +42,12 @@ def units(t: Texts) -> dict[str, np.ndarray]:
     for salt in (1, 2):
         terms = mix(hashes ^ mix(place.astype(np.uint64) * np.uint64(2) + np.uint64(salt)))
         digests.append(np.add.reduceat(terms, first) if len(first) else np.empty(0, dtype=np.uint64))
-    return {"row": rows, "start": t.start[first], "end": t.end[last - 1], "words": size, "low": digests[0], "high": digests[1]}
+    opens = np.ones(len(first), dtype=bool)
+    number = np.searchsorted(np.flatnonzero(t.data == 10), t.start[first])
+    opens[1:] = (number[1:] != number[:-1]) | (rows[1:] != rows[:-1])
+    line = np.zeros(len(first), dtype=np.int64)
+    line[opens] = np.add.reduceat(size, np.flatnonzero(opens)) if len(first) else 0
+    return {"row": rows, "start": t.start[first], "end": t.end[last - 1], "words": size, "line": line, "low": digests[0], "high": digests[1]}
 
 
 def _units_of(documents: DataFrame) -> DataFrame:
@@ -52,11 +61,11 @@ def _units_of(documents: DataFrame) -> DataFrame:
                 before = characters[t.offsets[u["row"]]]
                 place = np.arange(len(u["row"])) - np.searchsorted(u["row"], u["row"])
                 key = [batch[c].take(pa.array(row + u["row"])) for c in ("doc_id", "version")]
-                columns = [place, u["low"].view(np.int64), u["high"].view(np.int64), characters[u["start"]] - before, characters[u["end"]] - before, u["words"]]
-                names = ["doc_id", "version", "place", "low", "high", "start", "end", "words"]
+                columns = [place, u["low"].view(np.int64), u["high"].view(np.int64), characters[u["start"]] - before, characters[u["end"]] - before, u["words"], u["line"]]
+                names = ["doc_id", "version", "place", "low", "high", "start", "end", "words", "line"]
                 yield pa.RecordBatch.from_arrays(key + [pa.array(c.astype(np.int64)) for c in columns], names)
 
-    names = ("doc_id", "version", "place", "low", "high", "start", "end", "words")
+    names = ("doc_id", "version", "place", "low", "high", "start", "end", "words", "line")
     schema = ", ".join(f"`{c}` long" for c in names)
     return documents.select("doc_id", _version(), "text").mapInArrow(found, schema)
 
@@ -66,13 +75,15 @@ def _version() -> Column:
     return F.xxhash64("text").alias("version")
 
 
-def repeated_passages(documents: DataFrame, min_words: int = 25) -> DataFrame:
+def repeated_passages(documents: DataFrame, min_words: int = 8, min_line: int = 3) -> DataFrame:
     """One row per removed passage: doc_id, start, end, words, first_doc_id and version.
 
     start and end are character offsets in the original text. first_doc_id holds
     the earliest occurrence (by doc_id, nulls last, then place in the text) of
     the passage's first unit, which stays. A passage is a run of units that each
-    occurred before and that together hold at least min_words words.
+    occurred before, and that together hold at least min_words words or a whole
+    line of at least min_line words. Where a passage starts or ends inside a
+    sentence, that sentence stays.
 
     Null and empty texts have no units. Identical rows with the same doc_id
     count as one document; an empty table gives an empty result.
@@ -85,14 +96,14 @@ def repeated_passages(documents: DataFrame, min_words: int = 25) -> DataFrame:
     seen = stored(spark, seen, "repeated-units")
     later = found.join(seen, ["low", "high"]).where(rank > F.col("earliest"))
     later = stored(
-        spark, later.select("doc_id", "version", "place", "start", "end", "words", F.col("earliest.doc_id").alias("first_doc_id")), "repeats"
+        spark, later.select("doc_id", "version", "place", "start", "end", "words", "line", F.col("earliest.doc_id").alias("first_doc_id")), "repeats"
     )
-    return _runs(later, min_words)
+    return _runs(later, min_words, min_line)
 
 
-def _runs(later: DataFrame, min_words: int) -> DataFrame:
+def _runs(later: DataFrame, min_words: int, min_line: int) -> DataFrame:
     """Join neighbouring units of each document, in one small list per document."""
-    unit = F.struct("place", "start", "end", "words", "first_doc_id")
+    unit = F.struct("place", "start", "end", "words", "line", "first_doc_id")
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,15 +111,19 @@ def _runs(later: DataFrame, min_words: int) -> DataFrame:
             for doc_id, version, held in zip(*(batch[c].to_pylist() for c in ("doc_id", "version", "units"))):
                 run = None
                 for u in held:
-                    if run and u["place"] <= run["place"] + 1:
-                        more = u["place"] > run["place"]
-                        run = run | {"place": u["place"], "end": u["end"], "words": run["words"] + more * u["words"]}
-                    else:
+                    if run and u["place"] == run["place"]:
+                        continue  # of an identical row
+                    if not run or u["place"] > run["place"] + 1:
                         if run:
                             out.append((doc_id, version, run))
-                        run = u
+                        run = u | {"words": 0, "line_end": 0, "longest": 0}
+                    if u["line"]:
+                        run |= {"line": u["line"], "line_end": run["words"] + u["line"]}
+                    run |= {"place": u["place"], "end": u["end"], "words": run["words"] + u["words"]}
+                    if run["words"] == run["line_end"]:
+                        run["longest"] = max(run["longest"], run["line"])
                 out.append((doc_id, version, run))
-            kept = [(d, r["start"], r["end"], r["words"], r["first_doc_id"], v) for d, v, r in out if r["words"] >= min_words]
+            kept = [(d, r["start"], r["end"], r["words"], r["first_doc_id"], v) for d, v, r in out if r["words"] >= min_words or r["longest"] >= min_line]
             columns = zip(*kept) if kept else [[]] * 6
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start", "end", "words", "first_doc_id", "version"])
 

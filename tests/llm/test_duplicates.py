@@ -113,3 +113,18 @@ def test_repeated_passages_are_cut_once(spark):
     assert [rows[i].text for i in (1, 4, 5, 6, 7, 8)] == [texts[1], texts[4], texts[5], None, "", ""]
     assert rows[2].text == own[2] + "\n" and rows[2].n_chars == len(own[2]) + 1 and rows[4].n_chars == -1
     assert repeated_passages.repeated_passages(documents.limit(0)).count() == 0
+
+
+def test_short_passages_inside_sentences_and_repeated_lines_are_cut(spark):
+    draw = random.Random(6)
+    prose = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    start, middle, end = prose(22), prose(9) + ".", prose(22)
+    line = "All rights reserved."
+    texts = {
+        1: f"{prose(9)} {start}. {middle} {end} {prose(9)}.\n{line}",
+        2: f"{prose(9)} {start}. {middle} {end} {prose(9)}.\n{line}\n{prose(9)}",
+        3: f"{prose(9)}. {line} {prose(9)}.",  # three words inside a line
+    }
+    documents = spark.createDataFrame([(i, t, "x", "y", -1) for i, t in texts.items()], DOCUMENTS)
+    found = repeated_passages.repeated_passages(documents).orderBy("start").collect()
+    assert [(r.doc_id, texts[2][r.start : r.end]) for r in found] == [(2, middle), (2, line)]
