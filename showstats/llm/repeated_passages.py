@@ -17,10 +17,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showstats.llm.storage import stored
-from showstats.llm.words import SPACE, Texts, mix, texts
+from showstats.llm.words import LOWER, SPACE, Texts, hash_spans, mix, texts
 
 #: Characters that end a sentence where white space follows.
 STOPS = np.isin(np.arange(256), np.frombuffer(b".!?", dtype=np.uint8))
+#: ASCII punctuation and white space.
+MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
+
+
+def _without_edges(t: Texts, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte ranges without punctuation at their edges, typographic quotes and dashes included.
+
+    Ranges of nothing but punctuation stay as they are.
+    """
+    marks = MARKS[t.data]
+    for lead, second, size in ((0xE2, (0x80,), 3), (0xC2, (0xAB, 0xBB), 2)):  # U+2000 to U+203F, « and »
+        found = np.flatnonzero(t.data[: 1 - size] == lead)
+        found = found[np.isin(t.data[found + 1], second)]
+        for k in range(size):
+            marks[found + k] = True
+    inner = np.flatnonzero(~marks)
+    first, last = np.searchsorted(inner, start), np.searchsorted(inner, end)
+    some = last > first
+    start, end = start.copy(), end.copy()
+    start[some], end[some] = inner[first[some]], inner[last[some] - 1] + 1
+    return start, end
 
 
 def units(t: Texts) -> dict[str, np.ndarray]:
@@ -35,12 +56,17 @@ def units(t: Texts) -> dict[str, np.ndarray]:
     first, last = np.searchsorted(t.start, start), np.searchsorted(t.start, end)
     filled = last > first
     first, last, rows = first[filled], last[filled], rows[filled]
-    hashes = t.word_hashes()
-    place = np.arange(len(hashes)) - np.repeat(first, last - first)
     size = last - first
+    start, end = _without_edges(t, t.start[first], t.end[last - 1])
+    head, tail = np.searchsorted(t.end, start, side="right"), np.searchsorted(t.start, end)
+    word_start, word_end = t.start.copy(), t.end.copy()
+    word_start[head], word_end[tail - 1] = start, end
+    hashes = hash_spans(t.data, word_start, word_end, LOWER)
+    place = np.arange(len(hashes)) - np.repeat(head, size)
+    inside = (place >= 0) & (place < np.repeat(tail - head, size))
     digests = []
     for salt in (1, 2):
-        terms = mix(hashes ^ mix(place.astype(np.uint64) * np.uint64(2) + np.uint64(salt)))
+        terms = mix(hashes ^ mix(place.astype(np.uint64) * np.uint64(2) + np.uint64(salt))) * inside
         digests.append(np.add.reduceat(terms, first) if len(first) else np.empty(0, dtype=np.uint64))
     opens = np.ones(len(first), dtype=bool)
     number = np.searchsorted(np.flatnonzero(t.data == 10), t.start[first])

@@ -128,3 +128,11 @@ def test_short_passages_inside_sentences_and_repeated_lines_are_cut(spark):
     documents = spark.createDataFrame([(i, t, "x", "y", -1) for i, t in texts.items()], DOCUMENTS)
     found = repeated_passages.repeated_passages(documents).orderBy("start").collect()
     assert [(r.doc_id, texts[2][r.start : r.end]) for r in found] == [(2, middle), (2, line)]
+
+
+def test_punctuation_at_the_edges_of_a_repeated_line_does_not_count(spark):
+    line = "one two, three four five six seven eight nine"
+    texts = [line, f"{line}.", f'"{line}!"', f"\u201c{line}\u201d", f"- {line} \u2026", line.replace(",", ""), "... --- ...", "... -- ..."]
+    documents = spark.createDataFrame([(i, t, "x", "y", -1) for i, t in enumerate(texts)], DOCUMENTS)
+    found = repeated_passages.repeated_passages(documents).collect()
+    assert {r.doc_id: texts[r.doc_id][r.start : r.end] for r in found} == {i: texts[i] for i in (1, 2, 3, 4)}
