@@ -4,7 +4,8 @@ Rotations learned from a sample turn vectors into balanced binary codes. The
 codes are cut into substrings, one table for each; vectors that share a
 substring are compared by their original components. The substring grows with
 the logarithm of the number of vectors, and the number of tables follows from
-the share of pairs at the threshold that may be missed.
+the share of pairs at the threshold that may be missed. Both allow for the
+vectors' common mean: codes are taken around it, where angles are wider.
 
 Equal vectors are compared once. No table emits pairs: each task returns, for
 every vector, how many vectors it newly links to and one link into its group.
@@ -26,6 +27,8 @@ from showstats.llm.components import components
 from showstats.llm.storage import stored
 
 BLOCK = 1024
+#: Cost of one more table for a vector, in comparisons with another vector.
+TABLE_COST = 55
 
 
 @dataclass(frozen=True)
@@ -60,13 +63,15 @@ def learn_rotation(x: np.ndarray, seed: int, rounds: int = 40) -> np.ndarray:
 
 def fit(sample: np.ndarray, n: int, threshold: float, miss: float) -> Coder:
     """Codes for n vectors of which the sample (unit length, one per row) is a part."""
-    width = max(4, round(math.log2(max(n, 2))) - 4)
-    same = (1 - math.acos(threshold) / math.pi) ** width
-    tables = math.ceil(math.log(miss) / math.log(1 - same))
     dimensions = sample.shape[1]
-    width = min(width, dimensions)
-    per_rotation = dimensions // width
     centre = sample.mean(axis=0)
+    common = min(float(centre @ centre), threshold)
+    # Chance that a bit agrees for a pair at the threshold, seen from the centre.
+    same = 1 - math.acos((threshold - common) / max(1 - common, 1e-9)) / math.pi
+    needed = lambda width: math.ceil(math.log(miss) / math.log1p(-(same**width))) if same < 1 else 1
+    width = min(range(1, min(dimensions, 31) + 1), key=lambda w: needed(w) * (TABLE_COST + n / 2**w))
+    tables = needed(width)
+    per_rotation = dimensions // width
     # Each rotation serves whole substrings only; its left-over axes are cut off.
     rotations = [learn_rotation(sample - centre, k)[:, : per_rotation * width] for k in range(math.ceil(tables / per_rotation))]
     return Coder(centre, tuple(rotations), width, tables)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from showstats.llm import embedding_dedup, minhash_dedup, repeated_passages
 from showstats.llm.components import components
@@ -89,6 +90,22 @@ def test_near_duplicate_vectors_match_brute_force(spark):
     assert embedding_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("mean_cosine", [0, 0.4, 0.6])
+def test_vectors_with_a_common_mean_meet_in_some_table(mean_cosine):
+    draw = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    common = unit(draw.standard_normal((1, 64)))
+    spread = lambda: unit(draw.standard_normal((1500, 64)))
+    x = unit(mean_cosine**0.5 * common + (1 - mean_cosine) ** 0.5 * spread())
+    # Partners at a cosine of 0.9 that share the mean.
+    y = unit(common * (x @ common.T) + (x - common * (x @ common.T)) * (0.9 - mean_cosine) / (1 - mean_cosine)
+             + (1 - mean_cosine - (0.9 - mean_cosine) ** 2 / (1 - mean_cosine)) ** 0.5 * unit(draw.standard_normal(x.shape) @ (np.eye(64) - common.T @ common)))
+    at_threshold = np.abs((x * y).sum(axis=1) - 0.9) < 0.01
+    coder = embedding_dedup.fit(x, 10**6, 0.9, 0.01)
+    met = (coder.codes(x) == coder.codes(y)).any(axis=1)[at_threshold]
+    assert len(met) > 200 and met.mean() > 0.975
+
+
 def test_repeated_passages_are_cut_once(spark):
     draw = random.Random(5)
     prose = lambda n: " ".join(f"é{draw.randrange(10**6)}" for _ in range(n))
