@@ -16,8 +16,10 @@ from showstats.llm import (
     quality_classifier,
     quality_rules,
     repeated_passages,
+    source_divergence,
     toxicity,
     url_filter,
+    whitening,
 )
 
 URL_RULES = [
@@ -94,3 +96,14 @@ def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages.repeated_passages(_table(spark, folder, "documents")).select(
         "doc_id", "start", F.col("end"), "words", "first_doc_id"
     )
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source departs from the others of its language, and by which terms."""
+    return source_divergence.departures(_table(spark, folder, "documents"))
+
+
+def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the four strongest components of all, in standard deviations."""
+    embeddings = _table(spark, folder, "embeddings")
+    return whitening.whiten(embeddings, whitening.fit(embeddings))

@@ -123,28 +123,40 @@ class Texts:
         return total[self.offsets[1:]] - total[self.offsets[:-1]]
 
 
-def texts(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, Texts]]:
-    """Split a string column into runs of documents of about limit bytes; yields each run's first row too.
-
-    Null counts as an empty text. A document is never cut.
-    """
+def buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string column and where each text starts and ends in them; null counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
         column = pc.fill_null(column, "")
     if not len(column):
-        return
+        return np.empty(0, dtype=np.uint8), np.zeros(1, dtype=np.int64)
     kind = np.int64 if pa.types.is_large_string(column.type) else np.int32
     _, at, raw = column.buffers()
     offsets = np.frombuffer(at, dtype=kind)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     data = np.frombuffer(raw, dtype=np.uint8) if raw is not None else np.empty(0, dtype=np.uint8)
+    return data, offsets
+
+
+def slices(column: pa.Array, limit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of whole documents of about limit bytes: first row, bytes, and offsets from 0."""
+    data, offsets = buffers(column)
     row = 0
     while row < len(column):
         to = min(len(column), max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1))
-        yield row, Texts(data[offsets[row] : offsets[to]], offsets[row : to + 1] - offsets[row])
+        yield row, data[offsets[row] : offsets[to]], offsets[row : to + 1] - offsets[row]
         row = to
 
 
+def texts(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, Texts]]:
+    """Split a string column into runs of documents of about limit bytes; yields each run's first row too.
+
+    Null counts as an empty text. A document is never cut.
+    """
+    for row, data, offsets in slices(column, limit):
+        yield row, Texts(data, offsets)
+
+
 def byte_grams(t: Texts, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket (below 2**bits) of the four bytes from each byte on, and whether they lie inside one document."""
     n = len(t.data)
