@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from showstats.llm import (
     class_model,
     embedding_dedup,
+    long_repeats,
     minhash_dedup,
     mixing,
     packing,
@@ -107,3 +108,12 @@ def whiten_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding along the four strongest components of all, in standard deviations."""
     embeddings = _table(spark, folder, "embeddings")
     return whitening.whiten(embeddings, whitening.fit(embeddings))
+
+
+def remove_long_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when long strings that occur more than once are removed, and a digest of what stays."""
+    found = long_repeats.long_repeats(_table(spark, folder, "documents"))
+    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
+    return found.select(
+        "doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
