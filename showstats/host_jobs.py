@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from showstats.functions.days import day_of, wall_micros
 from showstats.jobs import inputs
+from showstats.operators.asof import credited
+from showstats.operators.calendar import day_range
+from showstats.operators.concurrency import daily_peaks
 from showstats.operators.intervals import events_inside
 from showstats.operators.series import zero_fill
 from showstats.plans.metrics import currency_sum
@@ -115,3 +118,39 @@ SELECT rid, month, coalesce(shows, 0) AS shows, coalesce(show_days, 0) AS show_d
        coalesce(senders, 0) AS senders
 FROM h FULL JOIN g USING (rid, month) LEFT JOIN air USING (rid, month)
 """
+
+
+def gift_show_credit(spark: SparkSession, root: str, grace_minutes: int = 30) -> DataFrame:
+    """Every gift with the show it is credited to, also when sent shortly after the show."""
+    tables = inputs(spark, root).tables
+    return credited(tables.income_log, tables.live_histories, "compere_id", "send_time", grace_minutes)
+
+
+GIFT_SHOW_CREDIT_SQL = """
+WITH s AS (SELECT DISTINCT rid, start_time, close_time FROM live_histories WHERE rid IS NOT NULL AND close_time >= start_time),
+k AS (SELECT DISTINCT compere_id, send_time FROM income_log),
+c AS (SELECT k.*, s.start_time, s.close_time,
+             row_number() OVER (PARTITION BY k.compere_id, k.send_time
+                                ORDER BY close_time >= send_time DESC, CASE WHEN close_time >= send_time THEN start_time END DESC,
+                                         close_time DESC, start_time DESC) AS place
+      FROM k JOIN s ON s.rid = k.compere_id AND s.start_time <= k.send_time AND s.close_time + INTERVAL 30 MINUTE >= k.send_time)
+SELECT g.*, c.start_time AS show_start, c.close_time AS show_close
+FROM income_log g LEFT JOIN c ON c.compere_id = g.compere_id AND c.send_time = g.send_time AND c.place = 1
+"""
+
+
+def rooms_on_air_peak(spark: SparkSession, root: str) -> DataFrame:
+    """The most rooms on air at one moment of each day, and when that was first reached."""
+    shows = inputs(spark, root).tables.live_histories
+    return daily_peaks(shows, "rid", "start_time", "close_time", day_range(shows.select(day_of("start_time").alias("day"))))
+
+
+ROOMS_ON_AIR_PEAK_SQL = """
+WITH s AS (SELECT rid, start_time AS a, close_time AS b FROM live_histories WHERE rid IS NOT NULL AND close_time > start_time),
+bounds AS (SELECT CAST(min(start_time) AS DATE) AS lo, CAST(max(start_time) AS DATE) AS hi FROM live_histories),
+spine AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds),
+moments AS (SELECT DISTINCT a AS t FROM s UNION SELECT CAST(day AS TIMESTAMP) FROM spine),
+n AS (SELECT t, count(DISTINCT rid) AS n FROM moments JOIN s ON a <= t AND t < b GROUP BY t),
+best AS (SELECT CAST(t AS DATE) AS day, n, t, row_number() OVER (PARTITION BY CAST(t AS DATE) ORDER BY n DESC, t) AS place FROM n)
+SELECT spine.day, coalesce(n, 0) AS peak, t AS peak_time FROM spine LEFT JOIN best ON best.day = spine.day AND place = 1
+"""

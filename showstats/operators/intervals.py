@@ -23,7 +23,7 @@ def time_bucket(ts: Column | str, bucket_hours: int) -> Column:
     return F.floor(hours / F.lit(bucket_hours)).cast("long")
 
 
-def _spread(rows: DataFrame, room: str, start: str, end: str, occupied: DataFrame, bucket_hours: int) -> DataFrame:
+def in_buckets(rows: DataFrame, room: str, start: str, end: str, occupied: DataFrame, bucket_hours: int) -> DataFrame:
     """Each row once for every bucket ``_b`` from start to end that may hold a row of the other side.
 
     Intervals of up to a week take all their buckets. Longer ones, such as a
@@ -54,7 +54,7 @@ def containment_pairs(shows: DataFrame, games: DataFrame, bucket_hours: int = 1)
     g = games.where(F.col("room_id").isNotNull() & F.col("game_start").isNotNull() & F.col("game_end").isNotNull())
 
     rounds = g.select("room_id", time_bucket("game_start", bucket_hours))
-    spread_shows = _spread(s.where(F.col("close_time") >= F.col("start_time")), "rid", "start_time", "close_time", rounds, bucket_hours)
+    spread_shows = in_buckets(s.where(F.col("close_time") >= F.col("start_time")), "rid", "start_time", "close_time", rounds, bucket_hours)
     start_games = g.withColumn("_b", time_bucket("game_start", bucket_hours))
     inside = spread_shows.join(
         start_games,
@@ -66,7 +66,7 @@ def containment_pairs(shows: DataFrame, games: DataFrame, bucket_hours: int = 1)
     )
 
     closes = s.select("rid", time_bucket("close_time", bucket_hours))
-    backwards = _spread(g.where(F.col("game_end") < F.col("game_start")), "room_id", "game_end", "game_start", closes, bucket_hours)
+    backwards = in_buckets(g.where(F.col("game_end") < F.col("game_start")), "room_id", "game_end", "game_start", closes, bucket_hours)
     close_shows = s.withColumn("_b", time_bucket("close_time", bucket_hours))
     after = close_shows.join(
         backwards,
@@ -85,7 +85,7 @@ def events_inside(shows: DataFrame, events: DataFrame, room: str, at: str, bucke
     """Every (show, event) pair of one room with the event's time from the show's start to its close."""
     held = events.where(F.col(room).isNotNull() & F.col(at).isNotNull()).withColumnRenamed(room, "rid")
     held = held.withColumn("_b", time_bucket(at, bucket_hours))
-    spread = _spread(shows.where("close_time >= start_time"), "rid", "start_time", "close_time", held.select("rid", "_b"), bucket_hours)
+    spread = in_buckets(shows.where("close_time >= start_time"), "rid", "start_time", "close_time", held.select("rid", "_b"), bucket_hours)
     return spread.join(held, ["rid", "_b"]).where(F.col(at).between(F.col("start_time"), F.col("close_time"))).drop("_b")
 
 
