@@ -12,17 +12,17 @@ from showstats.jobs import LOG_LINES_SQL, access_lines, inputs
 from showstats.operators.heavy import heavy_values
 from showstats.plans import logs as L
 from showstats.plans import metrics as M
+from showstats.plans import sinks
 from showstats.plans.reach import DailyReach
 from showstats.schemas import MONEY_SUM
-from showstats.session import ensure_checkpoint_dir, work_path
+from showstats.session import work_path
 
 
 def heavy_clients(spark: SparkSession, root: str, share: Decimal = Decimal("0.01")) -> DataFrame:
     """Addresses that made more than ``share`` of a day's log lines, and how many users stand behind each."""
     log = L.valid_log(inputs(spark, root).logs.lines())
     # The lines are read twice, so they are parsed into a table first.
-    ensure_checkpoint_dir(spark)
-    lines = log.select(F.col("log_date").alias("day"), "ip_addr", F.nullif(identity("remote_user"), F.lit("")).alias("user")).checkpoint()
+    lines = sinks.pinned(log.select(F.col("log_date").alias("day"), "ip_addr", F.nullif(identity("remote_user"), F.lit("")).alias("user")))
     found, totals = heavy_values(lines, "day", "ip_addr", share)
     clients = lines.join(found, ["day", "ip_addr"]).groupBy("day", "ip_addr").agg(
         F.count("*").alias("lines"), F.count_distinct("user").alias("identities")
@@ -45,9 +45,8 @@ def new_user_funnel(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     one minimum per user: no task gathers the events of a busy user.
     """
     source = inputs(spark, root)
-    ensure_checkpoint_dir(spark)
     seen = M.log_identities(L.valid_log(source.logs.lines()), keep=("log_time",)).where("login is not null or device is not null")
-    seen = seen.select("login", "device", "log_time").distinct().checkpoint()
+    seen = sinks.pinned(seen.select("login", "device", "log_time").distinct())
     users = seen.where("device is not null").groupBy(F.col("device").alias("user")).agg(F.min("log_time").alias("started"))
     reached, within = users.withColumn("at", F.col("started")), F.make_dt_interval(F.lit(days))
     tables = source.tables

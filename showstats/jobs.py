@@ -968,7 +968,7 @@ def backfill(spark: SparkSession, root: str) -> DataFrame:
 def append_sink(spark: SparkSession, root: str) -> DataFrame:
     """Append the backfill rows twice to a fresh table; stored days are never repeated."""
     target = work_path(spark, "daily_statistics")
-    rows = R.backfill_rows(inputs(spark, root))
+    rows = sinks.pinned(R.backfill_rows(inputs(spark, root)))
     sinks.append_new_days(spark, rows, target)
     sinks.append_new_days(spark, rows, target)
     return sinks.read_daily_statistics(spark, target)
@@ -977,6 +977,6 @@ def append_sink(spark: SparkSession, root: str) -> DataFrame:
 def upsert_sink(spark: SparkSession, root: str) -> DataFrame:
     """Upsert daily-report rows of every day twice into a fresh table; the table keeps one row per day."""
     target = work_path(spark, "daily_statistics")
-    rows = R.report_rows_all_days(inputs(spark, root))
+    rows = sinks.pinned(R.report_rows_all_days(inputs(spark, root)))
     sinks.upsert_days(spark, rows, target)
     return sinks.upsert_days(spark, rows, target)

@@ -3,8 +3,8 @@
 A per-day table holds one row per day, a few hundred rows a year, so it is
 stored in monthly partitions (``month``, the first day of the month) rather
 than one tiny file per day. An upsert reads only the months its rows fall in,
-replaces the stored rows with the same key, pins the merged rows with a
-checkpoint in the shared checkpoint folder, and writes those months back with
+replaces the stored rows with the same key, pins the merged rows in the shared
+working folder, and writes those months back with
 dynamic partition overwrite: every other month is untouched. Each write is one
 Spark job whose files appear at job commit.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from showstats.schemas import DAILY_STATISTICS, DAILY_STATISTICS_COLUMNS
-from showstats.session import ensure_checkpoint_dir
+from showstats.session import work_path
 
 MONTH = "month"
 
@@ -59,13 +59,23 @@ def _write_months(rows: DataFrame, path: str, day: str, mode: str) -> None:
     )
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Rows computed once, however often they are used, and kept in the shared working folder.
+
+    Unlike a checkpoint, a stored table is written in the pass that computes it, and has a size that Spark can plan with.
+    """
+    path = work_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, key: list[str], day: str) -> DataFrame:
     """Insert rows, replacing stored rows with the same key; months without new rows stay as they are.
 
     Returns the rows as pinned for the write (the merged months).
     """
     schema = rows.schema
-    merged = rows
+    merged = rows = pinned(rows)
     stored = read_rows(spark, path, schema)
     if stored is not None:
         # One row per month touched: the calendar bounds it.
@@ -76,11 +86,9 @@ def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
             .drop(MONTH)
             .join(rows.select(*key), key, "left_anti")
         )
-        merged = rows.unionByName(kept)
-    # Pinned before the write: evaluated afterwards it would read the months
-    # it replaces.
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+        # Pinned before the write: evaluated afterwards it would read the
+        # months it replaces.
+        merged = pinned(rows.unionByName(kept))
     _write_months(merged, path, day, "overwrite")
     return merged
 
@@ -94,12 +102,21 @@ def conform(rows: DataFrame) -> DataFrame:
     ])
 
 
+def retired(rows: DataFrame) -> DataFrame:
+    """Rows that, once upserted, take their days out of the table.
+
+    Partitions can only be replaced, not emptied, so such a day keeps a row
+    without an update time, which readers leave out.
+    """
+    return conform(rows.select("id", "processing_date"))
+
+
 def read_daily_statistics(spark: SparkSession, path: str) -> DataFrame:
     """The stored table with its declared column order and types (empty when nothing is stored)."""
     stored = read_rows(spark, path, DAILY_STATISTICS)
     if stored is None:
         return spark.createDataFrame([], DAILY_STATISTICS)
-    return stored.select(*DAILY_STATISTICS_COLUMNS)
+    return stored.where("update_time is not null").select(*DAILY_STATISTICS_COLUMNS)
 
 
 def upsert_days(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -122,16 +139,14 @@ def append_new_days(spark: SparkSession, rows: DataFrame, path: str, overwrite:
     rows = conform(rows)
     if overwrite:
         # Pinned, so that what is returned is what was stored.
-        ensure_checkpoint_dir(spark)
-        rows = rows.checkpoint(eager=True)
+        rows = pinned(rows)
         upsert_rows(spark, rows, path, ["id"], "processing_date")
         return rows
     stored = read_rows(spark, path, DAILY_STATISTICS)
     if stored is not None:
-        rows = rows.join(stored.select("id"), "id", "left_anti")
+        rows = rows.join(stored.where("update_time is not null").select("id"), "id", "left_anti")
     # Pin the rows before the write: evaluated again afterwards, the
     # anti join would see the new rows as stored ones.
-    ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint(eager=True)
+    rows = pinned(rows)
     _write_months(rows, path, "processing_date", "append")
     return rows

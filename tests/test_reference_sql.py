@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from showstats import host_jobs, jobs, user_jobs
+from showstats import audience_jobs, history_jobs, host_jobs, jobs, user_jobs
 
 PAIRS = {
     "table_scan": (jobs.table_scan, jobs.TABLE_SCAN_SQL),
@@ -75,13 +75,26 @@ PAIRS = {
     "rolling_active_users": (user_jobs.rolling_active_users, user_jobs.ROLLING_ACTIVE_USERS_SQL),
     "active_user_conversion": (user_jobs.active_user_conversion, user_jobs.ACTIVE_USER_CONVERSION_SQL),
     "log_coverage": (user_jobs.log_coverage, user_jobs.LOG_COVERAGE_SQL),
+    "full_history_report": (history_jobs.full_history_report, history_jobs.FULL_HISTORY_REPORT_SQL),
+    "statistics_reconciliation": (history_jobs.statistics_reconciliation, history_jobs.STATISTICS_RECONCILIATION_SQL),
+    "gift_show_credit": (host_jobs.gift_show_credit, host_jobs.GIFT_SHOW_CREDIT_SQL),
+    "rooms_on_air_peak": (host_jobs.rooms_on_air_peak, host_jobs.ROOMS_ON_AIR_PEAK_SQL),
+    "heavy_clients": (audience_jobs.heavy_clients, audience_jobs.HEAVY_CLIENTS_SQL),
+    "new_user_funnel": (audience_jobs.new_user_funnel, audience_jobs.NEW_USER_FUNNEL_SQL),
+    "payer_cohort_value": (audience_jobs.payer_cohort_value, audience_jobs.PAYER_COHORT_VALUE_SQL),
 }
 
 TABLES = ["live_histories", "game_bonus_stats", "income_log", "payment_history", "users", "device", "access_lines"]
 
 
-def _norm(row):
-    return tuple(str(v.normalize()) if isinstance(v, decimal.Decimal) else v for v in row)
+def _norm(value):
+    if isinstance(value, decimal.Decimal):
+        return str(value.normalize()) if value else "0"
+    if isinstance(value, dict):
+        value = value.values()
+    elif not isinstance(value, (list, tuple)):
+        return value
+    return tuple(_norm(v) for v in value)
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
