@@ -32,7 +32,9 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 HASHES = BANDS * ROWS
 BATCH = 24
-BLOCK = 256
+BLOCK = 1024
+#: Shingles of each document that are compared between components.
+SAMPLE = 512
 _FACTORS = seeds(HASHES, 101) | np.uint64(1)
 _TERMS = seeds(HASHES, 202)
 
@@ -86,31 +88,34 @@ def signatures(documents: DataFrame) -> DataFrame:
 
 
 @functools.cache
-def least_matches(threshold: float, miss: float) -> tuple[int, ...]:
-    """Of the first BATCH, 2 * BATCH, ... hashes, how many must match for a pair to stay.
+def least_of(n: int, threshold: float, miss: float) -> int:
+    """How many of n compared hashes must match for a pair to stay.
 
     With every similarity equally likely before, m matches of n leave the
     similarity at or above the threshold with the probability that a binomial
     draw of n + 1 at the threshold is at most m. Below `miss` the pair is dropped.
     """
-    least = []
-    for n in range(BATCH, HASHES + 1, BATCH):
-        total, m = 0.0, -1
-        while total < miss:
-            m += 1
-            total += math.comb(n + 1, m) * threshold**m * (1 - threshold) ** (n + 1 - m)
-        least.append(m)
-    return tuple(least)
-
-
-def survivors(a: np.ndarray, b: np.ndarray, threshold: float, miss: float) -> np.ndarray:
-    """Which pairs of signatures (rows of a and b) are never dropped."""
+    total, m = 0.0, -1
+    while total < miss:
+        m += 1
+        total += math.comb(n + 1, m) * threshold**m * (1 - threshold) ** (n + 1 - m)
+    return m
+
+
+@functools.cache
+def least_matches(threshold: float, miss: float) -> tuple[int, ...]:
+    """Of the first BATCH, 2 * BATCH, ... hashes, how many must match for a pair to stay."""
+    return tuple(least_of(n, threshold, miss) for n in range(BATCH, HASHES + 1, BATCH))
+
+
+def survivors(a: np.ndarray, b: np.ndarray, threshold: float, miss: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of signatures (rows of a and b) are never dropped, and how many of their hashes match."""
     left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
     for k, least in enumerate(least_matches(threshold, miss)):
         at = slice(k * BATCH, (k + 1) * BATCH)
         matches = matches + (a[left, at] == b[left, at]).sum(axis=1)
         left, matches = left[matches >= least], matches[matches >= least]
-    return left
+    return left, matches
 
 
 def _matrix(column: pa.Array | list) -> np.ndarray:
@@ -118,12 +123,43 @@ def _matrix(column: pa.Array | list) -> np.ndarray:
     return np.frombuffer(joined, dtype=np.uint32).reshape(-1, HASHES)
 
 
+def smallest(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """id, n and the SAMPLE smallest shingles, as ascending 32-bit numbers, of the documents with the given ids."""
+
+    def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = list(shingle_sets(batch["text"]))
+            held = pa.array([(x[:SAMPLE] >> np.uint64(32)).astype(np.uint32).tobytes() for x in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array([len(x) for x in sets], pa.int64()), held], ["id", "n", "sample"])
+
+    texts_of = documents.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi")
+    return texts_of.select("id", "text").mapInArrow(sampled, "id long, n long, sample binary").dropDuplicates(["id", "n"])
+
+
+def overlapping(sample: np.ndarray, n: int, samples: np.ndarray, sizes: np.ndarray, threshold: float, miss: float) -> np.ndarray:
+    """Which of several documents can be similar to one, by their smallest shingles.
+
+    samples has a row for each document, padded with its last number. Sets that fit into a sample are compared
+    in full; equal numbers of different shingles only add to what they share. Of larger sets, the smallest of
+    their union are a fair draw, and pairs are dropped as by signatures.
+    """
+    place = np.minimum(np.searchsorted(sample, samples), len(sample) - 1)
+    both = sample[place] == samples
+    both[:, 1:] &= samples[:, 1:] != samples[:, :-1]
+    shared = both.sum(axis=1)
+    fits = shared >= threshold * (n + sizes - shared) - 1e-9
+    for k in np.flatnonzero(np.maximum(sizes, n) > SAMPLE):
+        drawn = np.union1d(sample, samples[k])[:SAMPLE]
+        fits[k] = (both[k] & (samples[k] <= drawn[-1])).sum() >= least_of(len(drawn), threshold, miss)
+    return fits
+
+
 def _similar(pairs: DataFrame, signed: DataFrame, threshold: float, miss: float) -> DataFrame:
     """The pairs (a, b) whose signatures leave them possible."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = survivors(_matrix(batch["signature_a"]), _matrix(batch["signature_b"]), threshold, miss)
+            left, _ = survivors(_matrix(batch["signature_a"]), _matrix(batch["signature_b"]), threshold, miss)
             yield batch.select(["a", "b"]).take(pa.array(left))
 
     size = lambda x: signed.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("signature").alias(f"signature_{x}"))
@@ -151,25 +187,59 @@ def _verified(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame
     return pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(linked, "a long, b long")
 
 
-def _across(bands: DataFrame, signed: DataFrame, found: DataFrame, threshold: float, miss: float) -> DataFrame:
+def joining(a: np.ndarray, b: np.ndarray, matches: np.ndarray) -> list[int]:
+    """Fewest of the pairs of components (a, b) that join all that the pairs can join, those with most matches first."""
+    parent = {c: c for c in np.union1d(a, b).tolist()}
+    missing, chosen = len(parent) - 1, []
+
+    def top(c: int) -> int:
+        while parent[c] != c:
+            parent[c] = c = parent[parent[c]]
+        return c
+
+    order = np.argsort(-matches, kind="stable")
+    for k, x, y in zip(order.tolist(), a[order].tolist(), b[order].tolist()):
+        x, y = top(x), top(y)
+        if x != y:
+            parent[x] = y
+            chosen.append(k)
+            missing -= 1
+            if not missing:
+                break
+    return chosen
+
+
+def _across(
+    bands: DataFrame, signed: DataFrame, documents: DataFrame, found: DataFrame, threshold: float, miss: float, every: bool
+) -> DataFrame:
     """Possible pairs (a, b) of different components in bands of three or more documents.
 
     Bands of two were decided by their only pair. A band's documents are dealt
-    to chunks, and each pair of chunks is compared in a task of its own.
+    to chunks, and each pair of chunks is compared in a task of its own, first by
+    signatures, then by samples of the shingles. Unless every pair is asked for,
+    a task returns only the likeliest pairs that would join its components: as
+    many as components, not as their pairs.
     """
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
         signs, of, chunk, n = _matrix(list(group.signature)), group.component.to_numpy(), group.chunk.to_numpy(), group.n.to_numpy()
         ids, single = group.id.to_numpy(), group["first"].iloc[0] == group["second"].iloc[0]
-        out = []
+        held = [np.frombuffer(x, dtype=np.uint32) for x in group["sample"]]
+        samples = np.array([np.pad(x, (0, SAMPLE - len(x)), mode="edge") for x in held])
+        pairs, matches = [np.empty((0, 2), dtype=np.int64)], [np.empty(0, dtype=np.int64)]
         for i in range(len(group) - 1):
             later = np.arange(i + 1, len(group))
             fits = (of[later] != of[i]) & (np.minimum(n[later], n[i]) >= threshold * np.maximum(n[later], n[i]))
             later = later[fits if single else fits & (chunk[later] != chunk[i])]
             if len(later):
-                left = later[survivors(np.broadcast_to(signs[i], (len(later), HASHES)), signs[later], threshold, miss)]
-                out += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in left]
-        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+                left, equal = survivors(np.broadcast_to(signs[i], (len(later), HASHES)), signs[later], threshold, miss)
+                near = overlapping(held[i], n[i], samples[later[left]], n[later[left]], threshold, miss)
+                pairs.append(np.column_stack((np.full(near.sum(), i), later[left[near]])))
+                matches.append(equal[near])
+        possible = np.concatenate(pairs)
+        if not every:
+            possible = possible[joining(of[possible[:, 0]], of[possible[:, 1]], np.concatenate(matches))]
+        return pd.DataFrame(np.sort(ids[possible], axis=1), columns=["a", "b"])
 
     member = bands.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = (
@@ -178,12 +248,14 @@ def _across(bands: DataFrame, signed: DataFrame, found: DataFrame, threshold: fl
         .where("size > 2 and least != most")
         .select("band", F.ceil(F.col("size") / BLOCK).alias("chunks"))
     )
-    dealt = member.join(mixed, "band").withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
+    crowd = stored(signed.sparkSession, member.join(mixed, "band"), "crowds")
+    samples = smallest(documents, stored(signed.sparkSession, crowd.select("id").distinct(), "crowded"))
+    dealt = crowd.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
     dealt = dealt.withColumns({"first": F.least("chunk", "other"), "second": F.greatest("chunk", "other")})
     return (
-        dealt.join(signed, "id")
-        .select("band", "first", "second", "chunk", "id", "component", "n", "signature")
+        dealt.join(signed.join(samples, ["id", "n"]), "id")
+        .select("band", "first", "second", "chunk", "id", "component", "n", "signature", "sample")
         .groupBy("band", "first", "second")
         .applyInPandas(compared, "a long, b long")
         .distinct()
@@ -234,9 +306,16 @@ def near_duplicates(documents: DataFrame, percent: int = 75, miss: float = 1e-4)
     pairs = bands.where("a != id").select("a", F.col("id").alias("b")).distinct()
     links = stored(spark, _verified(_similar(pairs, signed, threshold, miss), documents, percent), "links")
     found = components(links)
-    more = stored(spark, _across(bands.select("band", "id"), signed, found, threshold, miss), "pairs")
-    if not more.isEmpty():
-        found = components(links.union(_verified(more, documents, percent)))
+    for every in (False, True):
+        more = stored(spark, _across(bands.select("band", "id"), signed, documents, found, threshold, miss, every), "pairs")
+        if more.isEmpty():
+            break
+        new = stored(spark, _verified(more, documents, percent), "links")
+        links = links.union(new)
+        found = components(links)
+        # If all pairs that would join components do link them, nothing between components is left.
+        if new.distinct().count() == more.count():
+            break
 
     # Copies follow the document that stands for their set.
     of_set = sets.join(found.withColumnRenamed("id", "leader"), "leader", "left").select(

@@ -68,6 +68,30 @@ def test_near_duplicate_documents_match_brute_force(spark):
     assert minhash_dedup.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_crowded_families_around_the_threshold_match_brute_force(spark):
+    """Many made-up copies of one text, each pair of which may or may not be similar enough; some exceed a sample."""
+    draw = random.Random(4)
+    texts = []
+    for size, copies, edits in ((120, 150, (1, 3)), (900, 60, (10, 16))):
+        base = [f"w{draw.randrange(9000)}" for _ in range(size)]
+        for _ in range(copies):
+            copy = list(base)
+            for at in draw.sample(range(size), draw.randint(*edits)):
+                copy[at] = f"v{draw.randrange(9000)}"
+            texts.append(" ".join(copy))
+    draw.shuffle(texts)
+    sets = {i: shingles(t) for i, t in enumerate(texts)}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    found = minhash_dedup.near_duplicates(spark.createDataFrame([(i, t, "x", "y", 1) for i, t in enumerate(texts)], DOCUMENTS))
+    assert {r.doc_id: r.component_id for r in found.collect()} == roots(sets, links)
+
+
+def test_joining_pairs_are_as_few_as_components():
+    a, b = np.array([1, 1, 2, 7, 2]), np.array([2, 3, 3, 8, 1])
+    assert sorted(minhash_dedup.joining(a, b, np.array([5, 9, 8, 1, 7]))) == [1, 2, 3]
+    assert minhash_dedup.joining(a[:0], b[:0], a[:0]) == []
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     draw = np.random.default_rng(2)
     base = draw.standard_normal((60, 24))
