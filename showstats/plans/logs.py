@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from showstats.functions import logfields as lf
 from showstats.schemas import LOG_FIELDS
-from showstats.session import work_path
 from showstats.spec import DEFAULT_SPEC, ReportSpec
 
 KEY = ["host", "file", "line_no"]
@@ -96,36 +95,44 @@ def auth_events(log: DataFrame, spec: ReportSpec = DEFAULT_SPEC) -> DataFrame:
 REPORT_COLUMNS = ["host", "file", "line_no", "log_time", "remote_user", "request", "status", "log_date"]
 
 
+def _set_apart() -> list[F.Column]:
+    """What a parsed line keeps for the quarantine and for telling log files apart."""
+    return [F.when(F.col("log_time").isNull(), F.col("line")).alias("line"), F.xxhash64("line_no", "line").alias("mark")]
+
+
 def parse_apart(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> DataFrame:
     """The valid log with the columns that reports read; bad lines go to the quarantine table.
 
     Every line is parsed once, into a table in the shared working folder that
     feeds both. Bad lines that the quarantine holds already are not added again.
     """
-    parsed = parse_lines(lines)
-    bad = F.when(F.col("log_time").isNull(), F.col("line")).alias("line")
-    path = work_path(spark, "parsed-log")
-    parsed.select(*REPORT_COLUMNS, bad).write.parquet(path)
-    kept = spark.read.parquet(path)
-    _quarantine(spark, with_origin(kept.where("log_time is null").select(*KEY, "line"), lines), quarantine_path)
+    from showstats.plans.sinks import pinned
+
+    kept = pinned(parse_lines(lines).select(*REPORT_COLUMNS, *_set_apart()))
+    _quarantine(spark, with_origin(kept), quarantine_path)
     return kept.where("log_time is not null").select(*REPORT_COLUMNS)
 
 
-def with_origin(rows: DataFrame, lines: DataFrame) -> DataFrame:
+def with_origin(parsed: DataFrame) -> DataFrame:
     """Add ``origin``, which identifies a log file by its content instead of its name.
 
     The live file's name is used again after each rotation, and its lines return
-    under an archive's name. What stays is the file's first non-blank line, whose
-    hash is the origin; a file that grows keeps it.
+    under an archive's name. What stays is the file's first valid line, with its
+    time and number; a file that grows keeps it, and files that open with the same
+    banner differ in it. A live file without a valid line is left for a later run,
+    when it has one; an archive without any is known by its name.
     """
-    first = lines.where(~lf.is_blank("line")).groupBy("host", "file").agg(F.min(F.struct("line_no", "line")).alias("first"))
-    return rows.join(first.select("host", "file", F.xxhash64("first").alias("origin")), ["host", "file"])
+    place = F.struct("line_no", "mark")
+    first = parsed.groupBy("host", "file").agg(F.min(F.when(F.col("log_time").isNotNull(), place)).alias("valid"), F.min(place).alias("any"))
+    first = first.where(F.col("valid").isNotNull() | (F.col("file") != DEFAULT_SPEC.log_base_name))
+    origin = F.coalesce("valid.mark", F.xxhash64("file", "any.mark"))
+    return parsed.join(first.select("host", "file", origin.alias("origin")), ["host", "file"])
 
 
-def _quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
+def _quarantine(spark: SparkSession, parsed: DataFrame, path: str) -> None:
     from showstats.plans.sinks import read_or_empty
 
-    bad = bad.select(*KEY, "line", "origin")
+    bad = parsed.where("log_time is null").select(*KEY, "line", "origin")
     stored = read_or_empty(spark, path, bad.schema)
     if stored is not None:
         bad = bad.join(stored.select(*SOURCE_KEY), SOURCE_KEY, "left_anti")
@@ -138,12 +145,13 @@ def ingest(spark: SparkSession, lines: DataFrame, log_path: str, quarantine_path
     A line is known by its host, its file's origin (see :func:`with_origin`) and
     its number. Ingesting a file again adds nothing, a live file that grew adds
     its new lines, a rotated file that returns as an archive adds what was not
-    read before, and the new live file's lines are all new. Existing keys are
-    read only for the days being written. Returns the two tables as stored.
+    read before, and the new live file's lines are all new. Each line is parsed
+    once, and existing keys are read only for the days being written. Returns the
+    two tables as stored.
     """
-    from showstats.plans.sinks import read_or_empty
+    from showstats.plans.sinks import pinned, read_or_empty
 
-    parsed = with_origin(parse_lines(lines), lines)
+    parsed = with_origin(pinned(parse_lines(lines).select(*LOG_COLUMNS, *_set_apart())))
     good = parsed.where(F.col("log_time").isNotNull()).select(*LOG_COLUMNS, "origin")
     stored = read_or_empty(spark, log_path, good.schema)
     if stored is not None:
@@ -151,7 +159,7 @@ def ingest(spark: SparkSession, lines: DataFrame, log_path: str, quarantine_path
         known = stored.join(days, "log_date", "left_semi").select(*SOURCE_KEY, "log_date")
         good = good.join(known, [*SOURCE_KEY, "log_date"], "left_anti")
     good.write.mode("append").partitionBy("log_date").parquet(log_path)
-    _quarantine(spark, parsed.where(F.col("log_time").isNull()), quarantine_path)
+    _quarantine(spark, parsed, quarantine_path)
     return (
         spark.read.schema(good.schema).parquet(log_path).select(*LOG_COLUMNS),
         read_quarantine(spark, quarantine_path),

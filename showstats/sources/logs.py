@@ -25,7 +25,7 @@ from showstats.spec import LOG_BASE_NAME
 FILES_SCHEMA = T.StructType([T.StructField("host", T.StringType()), T.StructField("file", T.StringType())])
 
 
-def read_log_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def read_log_lines(spark: SparkSession, paths: list[str], live_name: str = LOG_BASE_NAME) -> DataFrame:
     """Read log files into ``(host, file, line_no, line)``; host is the parent folder.
 
     ``line_no`` is the 1-based position of the line in its file, blank lines
@@ -33,6 +33,9 @@ def read_log_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     position within the split plus the line count of the file's earlier
     splits; the per-split counts form a small table (one row per split) that
     is broadcast back. No shuffle of the lines themselves is needed.
+
+    The last line of a live file is left out while it has no line feed: it is
+    still being written, and a later read finds it whole.
     """
     if not paths:
         return spark.createDataFrame([], "host string, file string, line_no bigint, line string")
@@ -41,23 +44,32 @@ def read_log_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_size").alias("size"),
         F.monotonically_increasing_id().alias("seq"),
     )
-    splits = raw.groupBy("path", "block").agg(F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n"))
+    splits = raw.groupBy("path", "block").agg(
+        F.min("seq").alias("first_seq"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"), F.max("size").alias("held"),
+    )
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # With a line feed after each line, a live file would be longer than it is if its last line lacks one.
+    file = Window.partitionBy("path")
+    unfinished = F.col("path").endswith(f"/{live_name}") & (F.sum("bytes").over(file) > F.col("held"))
+    splits = splits.select("path", "block", "first_seq", "before", F.when(unfinished, F.sum("n").over(file)).alias("cut"))
     # One row per file split (files plus total bytes over the split size).
     # Adaptive execution measures it after its small aggregate and broadcasts
     # it when it is under the broadcast threshold, which keeps the lines from
     # shuffling; beyond that it falls back to a shuffled join.
     lines = raw.join(splits, ["path", "block"])
     parts = F.split(F.col("path"), "/")
-    return lines.select(
+    numbered = lines.select(
         F.element_at(parts, -2).alias("host"),
         F.element_at(parts, -1).alias("file"),
         (F.col("seq") - F.col("first_seq") + F.col("before") + F.lit(1)).alias("line_no"),
-        "line",
+        "line", "cut",
     )
+    return numbered.where(F.col("cut").isNull() | (F.col("line_no") < F.col("cut"))).drop("cut")
 
 
 class LogStore:
@@ -116,14 +128,14 @@ class DirectoryLogStore(LogStore):
         return self.spark.createDataFrame([r for r in rows if not names or r[1] in names], FILES_SCHEMA)
 
     def lines(self) -> DataFrame:
-        return read_log_lines(self.spark, self.paths())
+        return read_log_lines(self.spark, self.paths(), self.base_name)
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         # The chosen file names are metadata (one row per file); only those
         # paths are handed to the reader, so other files are never opened.
         wanted = {(r["host"], r["file"]) for r in files.select("host", "file").collect()}
         paths = [p for p in self.paths() if tuple(p.rstrip("/").split("/")[-2:]) in wanted]
-        return read_log_lines(self.spark, paths)
+        return read_log_lines(self.spark, paths, self.base_name)
 
 
 def file_line_counts(lines: DataFrame) -> DataFrame:

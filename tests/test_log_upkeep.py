@@ -39,6 +39,44 @@ def test_ingest_keeps_every_line_once_over_a_rotation(spark):
     assert sorted(r.line for r in kept.collect()) == ["junk one", "junk two"]
 
 
+def test_files_that_open_with_the_same_banner_are_told_apart(spark):
+    banner = "# server started"
+    old, new = [banner, line(1, 1), line(1, 2)], [banner, line(2, 1), line(2, 2), line(2, 3)]
+    log, bad = work_path(spark, "log"), work_path(spark, "bad")
+    counts = []
+    for state in ({"access.log": old}, {"access.log-20240102": old, "access.log": [banner]}, {"access.log-20240102": old, "access.log": new}):
+        good, kept = L.ingest(spark, table(spark, state), log, bad)
+        counts.append((good.count(), kept.count()))
+    assert counts == [(2, 1), (2, 1), (5, 2)]
+
+
+def test_a_line_that_is_still_being_written_waits(spark, scratch):
+    os.makedirs(f"{scratch}/web")
+    log, bad = work_path(spark, "log"), work_path(spark, "bad")
+    whole = "\n".join([line(1, 1), line(1, 2), line(1, 3, "GET /é HTTP/1.1")]) + "\n"
+    with open(f"{scratch}/web/access.log-20240101", "w", encoding="utf-8") as f:
+        f.write(line(1, 0))  # an archive is complete, whatever its last line
+    for text, n in ((whole[:-30], 3), (whole[:-1], 3), (whole, 4), (whole, 4)):
+        with open(f"{scratch}/web/access.log", "w", encoding="utf-8") as f:
+            f.write(text)
+        good, _ = L.ingest(spark, DirectoryLogStore(spark, scratch).lines(), log, bad)
+        assert good.count() == n
+    assert {r.request for r in good.collect()} == {"GET / HTTP/1.1", "GET /é HTTP/1.1"}
+
+
+def test_ingest_reads_and_parses_each_line_once(spark):
+    taken = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            taken.add(len(batch))
+            yield batch
+
+    lines = table(spark, {"access.log": [line(1, s) for s in range(20)] + ["junk"]}).mapInPandas(counted, SCHEMA)
+    L.ingest(spark, lines, work_path(spark, "log"), work_path(spark, "bad"))
+    assert taken.value == 21
+
+
 def test_parse_apart_stores_bad_lines_once_and_parses_once(spark):
     lines, bad = table(spark, {"access.log": [line(1, 1), "junk", "  ", line(1, 2)]}), work_path(spark, "bad")
     for _ in range(2):
@@ -65,6 +103,7 @@ def test_log_table_keeps_files_of_any_name(spark):
 
 def test_only_valid_json_objects_have_fields(spark):
     cases = [
+        ('{"app_id": "x", "a": 1, "a": "it\'s"}', "x"), ('{"app_id": "x", "a": 1, "a": \'q\'}', None),
         ('{"app_id":"x"}', "x"), (' {"a":{"app_id":"y"},"app_id":"x"} ', "x"), ('{"app_id":"x"} junk', None), ("{'app_id':'x'}", None),
         ('{"app_id":"x"', None), ('{"app_id":"x"},{"b":1}', None), ('{"app_id":null}', None), ("[]", None), ("", None), (None, None),
     ]
