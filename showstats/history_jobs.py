@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showstats.jobs import HISTORY_REPORT_SQL, LOG_LINES_SQL, inputs
+from showstats.jobs import HISTORY_REPORT_SQL, LOG_LINES_SQL, daily_statistics_rebuild, inputs
+from showstats.plans import alerts
 from showstats.plans import history as H
 from showstats.plans import logs as L
 
@@ -57,3 +58,8 @@ pairs AS (SELECT h.day, unnest([
   ]) AS x FROM h JOIN d USING (day))
 SELECT day, x.m AS metric, x.a AS history, x.b AS daily, x.a - x.b AS difference FROM pairs
 """
+
+
+def statistics_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of the rebuilt daily_statistics that depart strongly from their own recent weeks."""
+    return alerts.alerts(daily_statistics_rebuild(spark, root))
