@@ -9,6 +9,8 @@ are tokenised after the sort, so token ids are never shuffled.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 import struct
 import zlib
@@ -24,7 +26,9 @@ from pyspark.sql import types as T
 from showstats.llm.words import Texts, texts
 
 DIMENSIONS, DEPTH = 4, 12
-KNOWN_WORDS = 200_000
+#: Bytes of remembered words for each Python worker, and what a word takes besides its letters.
+MEMORY, WORD_BYTES = 160_000_000, 200
+TEXT_BYTES = 2_000_000
 
 
 def hilbert_index(points: np.ndarray, depth: int) -> np.ndarray:
@@ -81,7 +85,8 @@ def curve_place(column: pa.Array) -> pa.Array:
 class WordTokens:
     """Token ids of texts by a tokenizer that never joins text across white space.
 
-    Each distinct word is encoded once and remembered, up to a bounded number.
+    Each distinct word is encoded once and remembered, until the words held take
+    about MEMORY bytes. Then only those of the texts at hand stay.
     """
 
     def __init__(self, file: str):
@@ -90,19 +95,42 @@ class WordTokens:
 
         self.tokenizer = Tokenizer.from_file(file)
         self.ids: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        words = text.split()
-        try:
-            return b"".join(map(self.ids.__getitem__, words))
-        except KeyError:
-            if len(self.ids) > KNOWN_WORDS:
-                self.ids.clear()
-            new = [w for w in dict.fromkeys(words) if w not in self.ids]
-            found = self.tokenizer.encode_batch([w.decode("utf-8") for w in new], add_special_tokens=False)
-            self.ids.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(new, found))
-            return b"".join(map(self.ids.__getitem__, words))
+        self.size = 0
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        split = [text.split() for text in texts]
+        words = dict.fromkeys(itertools.chain.from_iterable(split))
+        if self.size > MEMORY:
+            self.ids = {w: self.ids[w] for w in words if w in self.ids}
+            self.size = sum(map(len, self.ids)) + WORD_BYTES * len(self.ids)
+        new = [w for w in words if w not in self.ids]
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
+        for word, one in zip(new, found):
+            ids = one.ids
+            self.ids[word] = struct.pack(f"<{len(ids)}I", *ids)
+        self.size += sum(map(len, new)) + WORD_BYTES * len(new)
+        return [b"".join(map(self.ids.__getitem__, s)) for s in split]
+
+
+@functools.lru_cache(1)
+def word_tokens(file: str) -> WordTokens:
+    """The tokenizer of this Python worker, which keeps its words from task to task."""
+    return WordTokens(file)
+
+
+def encoded(batches: Iterator[pa.RecordBatch], tokens: WordTokens) -> Iterator[tuple[int | None, bytes]]:
+    """doc_id and ids of each document, encoded about TEXT_BYTES of text at a time."""
+    for batch in batches:
+        names, held, size = [], [], 0
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            names.append(doc_id)
+            held.append(text.as_buffer().to_pybytes() if text.is_valid else b"")
+            size += len(held[-1])
+            if size > TEXT_BYTES:
+                yield from zip(names, tokens.encode(held))
+                names, held, size = [], [], 0
+        yield from zip(names, tokens.encode(held))
 
 
 def sequence_ends(length: int, size: int) -> list[int]:
@@ -123,7 +151,6 @@ def pack(documents: DataFrame, tokenizer_file: str, size: int = 2048, end_id: in
     end = struct.pack("<I", end_id)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer_file)
         sequence, used = TaskContext.get().partitionId() << 33, 0
         open_: list[tuple] = []  # pieces of the sequence that is being filled
         rows: list[tuple] = []
@@ -134,20 +161,19 @@ def pack(documents: DataFrame, tokenizer_file: str, size: int = 2048, end_id: in
             names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-        for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                held = memoryview(tokens.encode((text.as_buffer().to_pybytes() if text.is_valid else b"")) + end)
-                count, start = len(held) // 4, 0
-                while start < count:
-                    length = min(size - used, count - start)
-                    open_.append((doc_id, start, length, bytes(held[4 * start : 4 * (start + length)]), count, sequence, used))
-                    start, used = start + length, used + length
-                    if used == size:
-                        rows += open_
-                        open_, sequence, used = [], sequence + 1, 0
-                if len(rows) >= 2000:
-                    yield flush()
-                    rows = []
+        for doc_id, text_ids in encoded(batches, word_tokens(tokenizer_file)):
+            held = memoryview(text_ids + end)
+            count, start = len(held) // 4, 0
+            while start < count:
+                length = min(size - used, count - start)
+                open_.append((doc_id, start, length, bytes(held[4 * start : 4 * (start + length)]), count, sequence, used))
+                start, used = start + length, used + length
+                if used == size:
+                    rows += open_
+                    open_, sequence, used = [], sequence + 1, 0
+            if len(rows) >= 2000:
+                yield flush()
+                rows = []
         room = sequence_ends(used, size)
         offset = 0
         for doc_id, start, length, ids, count, _, _ in open_:
