@@ -4,17 +4,21 @@ Exchange clustering sorts words into classes so that the class of one word says
 most about the class of the next. A text's probability is the product of class
 transitions and of each word's share in its class.
 
+The most frequent words are clustered by exchange, together with all rarer
+words by their last two bytes. Each further frequent word then moves to the
+class that its own neighbours make likeliest. Only the rarest words keep the
+class of their ending.
+
 Counts cover the whole training corpus and stay distributed. Only tables of
-fixed size leave the cluster: bigram counts of the most frequent words, in
-which all rarer words are represented by their last two bytes, and the counts
-of a bounded number of frequent words. Counts of all other words are joined to
-the texts that hold them.
+fixed size leave the cluster: pair counts of the clustered units, and counts
+and classes of a bounded number of frequent words. Counts of all other words
+are joined to the texts that hold them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,8 @@ TOP, ENDINGS = 700, 127
 UNITS = TOP + ENDINGS + 1
 END_UNIT = UNITS - 1
 SMOOTHING = 0.1
+#: How much likelier (log) another class must make a word than the class of its ending.
+DOUBT = 3.0
 
 
 def endings(t: Texts) -> np.ndarray:
@@ -119,11 +125,17 @@ def exchange_clusters(counts: np.ndarray, classes: int, rounds: int = 8) -> np.n
 
 @dataclass(frozen=True)
 class Frequent:
-    """Hashes of the most frequent words in ascending order, their counts, and their units."""
+    """The most frequent words, as ascending hashes, with their counts, and a label for every token.
+
+    label belongs to words and is -1 where the word's ending decides; by_ending
+    holds the labels of endings, and end that of a text's end.
+    """
 
     words: np.ndarray
     n: np.ndarray
-    unit: np.ndarray
+    label: np.ndarray
+    by_ending: np.ndarray
+    end: int
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place of each hash in words, and whether it is there."""
@@ -132,40 +144,27 @@ class Frequent:
         at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
         return at, self.words[at] == hashes
 
-    def units(self, t: Texts, at: np.ndarray, known: np.ndarray) -> np.ndarray:
-        found = endings(t) + TOP
-        own = known & (self.unit[at] >= 0) if len(self.unit) else known
-        found[own] = self.unit[at[own]]
-        return found
-
-
-def with_ends(t: Texts, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Units of all tokens with each text's end, the unit before each (an end at a text's start), and the text."""
-    size = t.n_words + 1
-    row = np.repeat(np.arange(len(t)), size)
-    unit = np.full(len(row), END_UNIT)
-    unit[np.arange(len(units)) + t.word_rows()] = units
-    before = np.concatenate(([END_UNIT], unit[:-1]))
-    return unit, before, row
-
-
-@dataclass(frozen=True)
-class ClassModel:
-    """log10 probability of a unit's class after another's (UNITS x UNITS), and log10 of each unit's class total."""
-
-    transitions: np.ndarray
-    totals: np.ndarray
+    def labels(self, t: Texts, at: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Labels of all tokens with each text's end, the label before each (an end at a text's start), and the text."""
+        found = self.by_ending[endings(t)]
+        own = known.copy()
+        own[known] = self.label[at[known]] >= 0
+        found[own] = self.label[at[own]]
+        row = np.repeat(np.arange(len(t)), t.n_words + 1)
+        label = np.full(len(row), self.end)
+        label[np.arange(len(found)) + t.word_rows()] = found
+        return label, np.concatenate(([self.end], label[:-1])), row
 
 
-def _fit(training: DataFrame, frequent, units: np.ndarray, kinds: np.ndarray, classes: int) -> ClassModel:
-    """units, kinds: how often each unit occurs, and how many words it stands for."""
+def _pair_counts(training: DataFrame, frequent, size: int) -> np.ndarray:
+    """How often each label (below size) follows each other one: a table of size x size."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(UNITS * UNITS, dtype=np.int64)
+        f, counts = frequent.value, np.zeros(size * size, dtype=np.int64)
         for batch in batches:
             for _, t in texts(batch["text"]):
-                unit, before, _ = with_ends(t, frequent.value.units(t, *frequent.value.find(t.word_hashes())))
-                found, n = np.unique(before * UNITS + unit, return_counts=True)
+                label, before, _ = f.labels(t, *f.find(t.word_hashes()))
+                found, n = np.unique(before * size + label, return_counts=True)
                 counts[found] += n
         held = np.flatnonzero(counts)
         for a in range(0, len(held), 50_000):
@@ -173,17 +172,76 @@ def _fit(training: DataFrame, frequent, units: np.ndarray, kinds: np.ndarray, cl
             yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(counts[part])], ["pair", "n"])
 
     found = training.select("text").mapInArrow(counted, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(UNITS * UNITS)
-    counts[found.pair] = found.n  # at most UNITS**2 rows
-    counts = counts.reshape(UNITS, UNITS)
-    of = exchange_clusters(counts, classes)
-    member = np.eye(classes)[of]
-    pairs = member.T @ counts @ member
-    share = (pairs.sum(axis=0) + SMOOTHING) / (pairs.sum() + SMOOTHING * classes)
+    counts = np.zeros(size * size)
+    counts[found.pair] = found.n  # at most size**2 rows
+    return counts.reshape(size, size)
+
+
+def transitions(pairs: np.ndarray) -> np.ndarray:
+    """log10 probability of a class after another, from the counts of class pairs."""
+    share = (pairs.sum(axis=0) + SMOOTHING) / (pairs.sum() + SMOOTHING * len(pairs))
     kinds_after = (pairs > 0).sum(axis=1, keepdims=True) + 1
-    transition = (pairs + kinds_after * share) / (pairs.sum(axis=1, keepdims=True) + kinds_after)
-    totals = member.T @ units + SMOOTHING * (member.T @ kinds + 1)
-    return ClassModel(np.log10(transition)[of][:, of].astype(np.float32), np.log10(totals)[of])
+    return np.log10((pairs + kinds_after * share) / (pairs.sum(axis=1, keepdims=True) + kinds_after))
+
+
+def likeliest_classes(before: np.ndarray, after: np.ndarray, usual: np.ndarray, follows: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The class of each word (row) that makes its neighbours likeliest.
+
+    before and after count the classes next to the word, follows and totals are
+    the log10 transitions and class sizes. A word leaves its usual class only for
+    one that is clearly likelier.
+    """
+    likely = before @ follows + after @ follows.T - before.sum(axis=1, keepdims=True) * totals
+    likely[np.arange(len(usual)), usual] += DOUBT / np.log(10)
+    return likely.argmax(axis=1)
+
+
+def _learned_classes(training: DataFrame, frequent, open_: np.ndarray, follows: np.ndarray, totals: np.ndarray, usual: np.ndarray) -> DataFrame:
+    """place (in the frequent words) and class of each word that open_ marks, from the classes next to it in all texts."""
+    classes = len(totals)
+    sides = 2 * classes
+
+    def counted(batches: Iterator[pa.RecordBatch], most: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+        f, held, size = frequent.value, [], 0
+
+        def rows() -> Iterator[pa.RecordBatch]:
+            keys, n = (np.concatenate(x) for x in zip(*held))
+            found, place = np.unique(keys, return_inverse=True)
+            n = np.bincount(place, weights=n).astype(np.int64)
+            for a in range(0, len(found), 50_000):
+                word, side = np.divmod(found[a : a + 50_000], sides)
+                yield pa.RecordBatch.from_arrays([pa.array(word, pa.int32()), pa.array(side, pa.int32()), pa.array(n[a : a + 50_000])], ["place", "side", "n"])
+
+        for batch in batches:
+            for _, t in texts(batch["text"]):
+                at, known = f.find(t.word_hashes())
+                label, before, _ = f.labels(t, at, known)
+                known[known] = open_[at[known]]
+                token = (np.arange(len(at)) + t.word_rows())[known]
+                keys = np.concatenate((at[known] * sides + before[token], at[known] * sides + classes + label[token + 1]))
+                held.append(np.unique(keys, return_counts=True))
+                size += len(held[-1][0])
+                if size > most:
+                    yield from rows()
+                    held, size = [], 0
+        if held:
+            yield from rows()
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, len(batch), 1000):
+                part = batch.slice(a, 1000)
+                near, place = part["near"], part["place"].to_numpy()
+                pairs = near.flatten()
+                word = np.repeat(np.arange(len(part)), near.value_lengths().to_numpy())
+                counts = np.zeros((len(part), sides))
+                counts[word, pairs.field("side").to_numpy()] = pairs.field("n").to_numpy()
+                found = likeliest_classes(counts[:, :classes], counts[:, classes:], usual[place], follows, totals)
+                yield pa.RecordBatch.from_arrays([part["place"], pa.array(found, pa.int32())], ["place", "class"])
+
+    near = training.select("text").mapInArrow(counted, "place int, side int, n long").groupBy("place", "side").agg(F.sum("n").alias("n"))
+    # At most two entries per class and word.
+    return near.groupBy("place").agg(F.collect_list(F.struct("side", "n")).alias("near")).mapInArrow(chosen, "place int, class int")
 
 
 def _most_frequent(counts: DataFrame, most: int):
@@ -225,28 +283,47 @@ def score(
 
     top = _most_frequent(counts, frequent_words).sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     top["unit"] = np.where(np.arange(len(top)) < TOP, np.arange(len(top)), -1)
-    units, words = np.zeros(UNITS), np.zeros(UNITS)
-    units[: min(TOP, len(top))], words[: min(TOP, len(top))] = top.n[:TOP], 1
-    for ending, count, kind in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
-        same = top[:TOP].ending == ending
-        units[TOP + ending], words[TOP + ending] = count - top.n[:TOP][same].sum(), kind - same.sum()
-    units[END_UNIT], words[END_UNIT] = ends, 1
     top["word"] = top.word.to_numpy(dtype=np.int64).view(np.uint64)
     top = top.sort_values("word")
-    frequent = spark.sparkContext.broadcast(Frequent(top.word.to_numpy(), top.n.to_numpy(dtype=np.int64), top.unit.to_numpy(dtype=np.int64)))
-    model = spark.sparkContext.broadcast(_fit(training, frequent, units, words, classes))
+    n_top, ending, unit = (top[c].to_numpy(dtype=np.int64) for c in ("n", "ending", "unit"))
+    rest = np.zeros((2, ENDINGS))  # tokens and distinct words of each ending beyond the frequent words
+    for at, *both in counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect():
+        rest[:, at] = both
+    rest -= [np.bincount(ending, weights=n_top, minlength=ENDINGS), np.bincount(ending, minlength=ENDINGS)]
+    share = spark.sparkContext.broadcast
+
+    def class_sizes(label: np.ndarray, by_ending: np.ndarray, end: int) -> np.ndarray:
+        """log10 of each class's tokens, smoothed for each of its words."""
+        size = np.bincount(label, weights=n_top + SMOOTHING, minlength=classes) + SMOOTHING
+        size += np.bincount(by_ending, weights=rest[0] + SMOOTHING * rest[1], minlength=classes)
+        size[end] += ends + SMOOTHING
+        return np.log10(size)
+
+    units = Frequent(top.word.to_numpy(), n_top, unit, TOP + np.arange(ENDINGS), END_UNIT)
+    pairs = _pair_counts(training, share(units), UNITS)
+    of = exchange_clusters(pairs, classes)
+    by_ending, end_class, member = of[TOP : TOP + ENDINGS], int(of[END_UNIT]), np.eye(classes)[of]
+    label = np.where(unit >= 0, of[unit], by_ending[ending])
+    first = share(replace(units, label=label, by_ending=by_ending, end=end_class))
+    follows = transitions(member.T @ pairs @ member)
+    learned = _learned_classes(training, first, unit < 0, follows, class_sizes(label, by_ending, end_class), label).toPandas()
+    label = label.copy()
+    label[learned.place] = learned["class"]
+    frequent = share(replace(first.value, label=label))
+    follows = transitions(_pair_counts(training, frequent, classes))
+    totals = class_sizes(label, by_ending, end_class)
     complete = len(top) == kinds
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        f, m = frequent.value, model.value
+        f = frequent.value
         logs = np.log10(f.n + SMOOTHING)
         end = np.log10(ends + SMOOTHING)
         for batch in batches:
             for first, t in texts(batch["text"]):
                 hashes, rows = t.word_hashes(), t.word_rows()
                 at, known = f.find(hashes)
-                unit, before, row = with_ends(t, f.units(t, at, known))
-                classes_ = np.bincount(row, weights=m.transitions[before, unit] - m.totals[unit], minlength=len(t))
+                label, before, row = f.labels(t, at, known)
+                classes_ = np.bincount(row, weights=follows[before, label] - totals[label], minlength=len(t))
                 counts_ = end + np.bincount(rows[known], weights=logs[at[known]], minlength=len(t))
                 n_known = np.bincount(rows[known], minlength=len(t)) + (ends > 0)
                 rest = np.concatenate(([0], np.cumsum(np.bincount(rows[~known], minlength=len(t)))))

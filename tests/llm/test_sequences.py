@@ -3,11 +3,13 @@
 import itertools
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from showstats.llm import class_model, mixing, packing
 
@@ -95,3 +97,27 @@ def test_class_model_base_score_and_gain(spark, frequent_words):
     held = [r for r in found if r.held_out and r.n_tokens > 10]
     assert held and sum(r.score for r in held) > sum(r.base_score for r in held)
     assert class_model.score(documents.limit(0)).count() == 0
+
+
+def test_words_move_to_the_class_that_their_neighbours_make_likeliest():
+    follows = np.log10([[0.1, 0.9], [0.9, 0.1]])  # classes take turns
+    before, after = np.array([[9, 0], [0, 9], [1, 0], [0, 0]]), np.array([[9, 1], [1, 9], [0, 0], [0, 0]])
+    found = class_model.likeliest_classes(before, after, np.zeros(4, dtype=np.int64), follows, np.zeros(2))
+    assert found.tolist() == [1, 0, 0, 0]  # the last two have too little evidence to leave their usual class
+
+
+def test_rarer_words_get_their_class_from_their_neighbours(spark):
+    """Words beyond the clustered ones all end alike, so only their neighbours tell which kind they are."""
+    kinds = [[f"{kind}{i}{end}" for i in range(360)] for kind, end in (("n", "aa"), ("v", "bb"))]
+    rare = [[f"{kind}{i}zz" for i in range(30)] for kind in ("rn", "rv")]
+    draw = random.Random(3)
+    word = lambda k: draw.choice(rare[k % 2] if draw.random() < 0.02 else kinds[k % 2])
+    texts = [" ".join(word(k) for k in range(100)) for _ in range(600)]
+    pairs = [(rare[0][i], kinds[1][i], rare[0][i]) for i in range(30)]  # in turn, as in training
+    wrong = [(rare[1][i], kinds[1][i], rare[1][i]) for i in range(30)]
+    held = [i for i in range(10_000, 11_000) if zlib.crc32(str(i).encode()) % 10 == 0][:2]
+    rows = [(i, t, "s", "x", "y") for i, t in enumerate(texts)]
+    rows += [(i, " ".join(w for p in both for w in p[:2]), "s", "x", "y") for i, both in zip(held, (pairs, wrong))]
+    found = {r.doc_id: r for r in class_model.score(spark.createDataFrame(rows, DOCUMENTS), classes=4).where(F.col("doc_id") >= 10_000).collect()}
+    gain = [found[i].score - found[i].base_score for i in held]
+    assert gain[0] > gain[1] + 10
