@@ -27,8 +27,8 @@ from showstats.llm.words import Texts, texts
 
 DIMENSIONS, DEPTH = 4, 12
 #: Bytes of remembered words for each Python worker, and what a word takes besides its letters.
-MEMORY, WORD_BYTES = 160_000_000, 200
-TEXT_BYTES = 2_000_000
+MEMORY, WORD_BYTES = 40_000_000, 200
+TEXT_BYTES = 1_000_000
 
 
 def hilbert_index(points: np.ndarray, depth: int) -> np.ndarray:
