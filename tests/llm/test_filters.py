@@ -120,6 +120,13 @@ def test_toxicity_sees_through_disguises(spark, marked):
     assert toxicity.without_toxic(rows, model).count() == 4
 
 
+def test_quality_ratios_count_every_trusted_document(marked):
+    documents, labels = marked
+    trusted = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
+    model = quality_rules.fit(trusted, trusted.selectExpr("doc_id", "1 as quality"))
+    assert np.allclose(model.ratios, 0)  # the trusted documents are the corpus
+
+
 def test_toxicity_finds_short_split_and_accented_disguises():
     """Rude words, all made up for the test but for their disguises."""
     shares = {"nit": 0.95, "nitwit": 0.95, "oass": 0.95, "nétwit": 0.95}
