@@ -127,6 +127,17 @@ def test_quality_ratios_count_every_trusted_document(marked):
     assert np.allclose(model.ratios, 0)  # the trusted documents are the corpus
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    """Many short texts; each of 60 rude words, all made up, is in three of them."""
+    import zlib
+
+    learned = [i for i in range(13000) if zlib.crc32(str(i).encode()) % 3 != 1]
+    rude = {i: f"{'abcdefghij'[k % 10]}{'klmnop'[k // 10]}rude" for k in range(60) for i in learned[k * 140 : k * 140 + 3]}
+    documents = spark.createDataFrame([(i, f"ka lo {rude.get(i, 'mi')}") for i in range(13000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in rude)) for i in range(13000)], "doc_id long, toxic int")
+    assert set(rude.values()) <= set(toxicity.fit(documents, labels).shares)
+
+
 def test_toxicity_finds_short_split_and_accented_disguises():
     """Rude words, all made up for the test but for their disguises."""
     shares = {"nit": 0.95, "nitwit": 0.95, "oass": 0.95, "nétwit": 0.95}
