@@ -138,6 +138,14 @@ def test_toxicity_learns_from_every_labelled_document(spark):
     assert set(rude.values()) <= set(toxicity.fit(documents, labels).shares)
 
 
+def test_character_model_counts_unlabelled_documents(spark, marked):
+    made_up = ["ka lo mi", "tu ka", None]
+    documents = spark.createDataFrame(list(enumerate(made_up)), "doc_id long, text string")
+    (_, t), = words.texts(pa.array(made_up))
+    counts = np.bincount(characters.cells(t)[0], minlength=characters.N**4)
+    assert np.allclose(toxicity.fit(documents, marked[1].limit(0)).characters, characters.log_probabilities(counts))
+
+
 def test_toxicity_finds_short_split_and_accented_disguises():
     """Rude words, all made up for the test but for their disguises."""
     shares = {"nit": 0.95, "nitwit": 0.95, "oass": 0.95, "nétwit": 0.95}
