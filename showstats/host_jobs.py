@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from showstats.jobs import inputs
 from showstats.operators.asof import credited
 from showstats.operators.calendar import day_range
 from showstats.operators.concurrency import daily_peaks
-from showstats.operators.intervals import events_inside
+from showstats.operators.intervals import totals_inside
 from showstats.operators.series import zero_fill
 from showstats.plans.metrics import currency_sum
+from showstats.schemas import MONEY_SUM
 
 
 def host_retention(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
@@ -55,9 +58,10 @@ def gift_per_show(spark: SparkSession, root: str) -> DataFrame:
     """Gifts sent during each closed show: number, senders and value per reported currency."""
     tables, key = inputs(spark, root).tables, ["rid", "start_time", "close_time"]
     shows = tables.live_histories.select(*key).dropna().distinct()
-    found = events_inside(shows, tables.income_log, "compere_id", "send_time").groupBy(*key).agg(
-        F.count("*").alias("gifts"), F.count_distinct("uuid").alias("senders"),
-        currency_sum("vcy").alias("vcy"), currency_sum("vfc").alias("vfc"),
+    cents = {c: F.when(F.col("money_type") == c, F.col("t_price") * 100) for c in ("vcy", "vfc")}
+    found = totals_inside(shows, tables.income_log, "compere_id", "send_time", "uuid", cents).select(
+        *key, F.col("events").cast("long").alias("gifts"), F.col("uuid").cast("long").alias("senders"),
+        *((F.col(c) * F.lit(Decimal("0.01"))).cast(MONEY_SUM).alias(c) for c in cents),
     )
     return zero_fill(shows.join(found, key, "left"), ["gifts", "senders", "vcy", "vfc"])
 

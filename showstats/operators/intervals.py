@@ -12,6 +12,10 @@ bucket, not their whole history.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +93,100 @@ def events_inside(shows: DataFrame, events: DataFrame, room: str, at: str, bucke
     return spread.join(held, ["rid", "_b"]).where(F.col(at).between(F.col("start_time"), F.col("close_time"))).drop("_b")
 
 
+def count_below(values: np.ndarray, first: np.ndarray, stop: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many of values[first:stop] are below the limit, for each first, stop and limit.
+
+    The values' ranks are dealt by one bit after another, highest first, while
+    each range is followed to where its part with the limit's bits went.
+    """
+    ordered = np.sort(values)
+    rank, limit = np.searchsorted(ordered, values), np.searchsorted(ordered, limits)
+    found = np.zeros(len(first), dtype=np.int64)
+    for bit in reversed(range(len(values).bit_length())):
+        low = (rank >> bit) & 1 == 0
+        lows = np.concatenate(([0], np.cumsum(low)))
+        a, b, high = lows[first], lows[stop], (limit >> bit) & 1 == 1
+        found += np.where(high, b - a, 0)
+        first, stop = np.where(high, lows[-1] + first - a, a), np.where(high, lows[-1] + stop - b, b)
+        rank = np.concatenate((rank[low], rank[~low]))
+    return found
+
+
+def _starts(table: pa.Table) -> np.ndarray:
+    """Whether each row opens a new room or bucket."""
+    room, bucket = table["rid"].to_numpy(), table["_b"].to_numpy()
+    return np.concatenate(([True], (room[1:] != room[:-1]) | (bucket[1:] != bucket[:-1])))
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch], rows: int = 1 << 18) -> Iterator[pa.Table]:
+    """Tables of about so many rows from sorted batches; no room's bucket is cut."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            table = pa.Table.from_batches(held)
+            cut = int(np.flatnonzero(_starts(table))[-1])
+            if cut:
+                yield table.slice(0, cut)
+                held = table.slice(cut).to_batches()
+    if sum(map(len, held)):
+        yield pa.Table.from_batches(held)
+
+
+def totals_inside(
+    shows: DataFrame, events: DataFrame, room: str, at: str, who: str, values: dict[str, Column], bucket_hours: int = 24
+) -> DataFrame:
+    """Per show the events of its room from its start to its close: ``events``, distinct ``who`` and sums of values.
+
+    Shows are distinct (rid, start_time, close_time) rows; those without events
+    may be missing. Values are whole numbers; what one show adds up in a bucket
+    has to fit 64 bits. No pairs are formed, so busy rooms with many shows at a
+    time cost no more than others: rooms are cut into time buckets, a show visits
+    the buckets that it spans, and sums are differences of running totals. A
+    sender counts at their first event inside the show, the one whose event
+    before it, if any, lies before the show's start.
+    """
+    before = Window.partitionBy("rid", "_who").orderBy("_at")
+    held = events.where(F.col(room).isNotNull() & F.col(at).isNotNull()).select(
+        F.col(room).alias("rid"), F.col(at).alias("_at"), F.col(who).alias("_who"), *(v.cast("long").alias(k) for k, v in values.items())
+    )
+    held = held.withColumn("_b", time_bucket("_at", bucket_hours))
+    spread = in_buckets(shows.where("close_time >= start_time"), "rid", "start_time", "close_time", held.select("rid", "_b"), bucket_hours)
+    told = held.select(
+        "rid", "_b", "_at", F.lag("_at").over(before).alias("_before"), F.col("_who").isNotNull().alias("_known"), *values
+    )
+    both = told.unionByName(spread.select("rid", "_b", "start_time", "close_time"), allowMissingColumns=True)
+    names, width = ["events", who, *values], bucket_hours * 3_600_000_000
+    least, most = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_buckets(batches):
+            key = np.cumsum(_starts(table)) * (width + 1)
+            show = table["start_time"].is_valid().to_numpy()
+            origin = table["_b"].to_numpy() * width
+
+            def column(name: str, rows: np.ndarray, empty: int = 0) -> np.ndarray:
+                return table[name].cast(pa.int64()).fill_null(empty).to_numpy()[rows]
+
+            since, until = column("start_time", show), column("close_time", show)
+            place = key[~show] + column("_at", ~show) - origin[~show]
+            first = np.searchsorted(place, key[show] + np.maximum(since - origin[show], 0))
+            stop = np.searchsorted(place, key[show] + np.minimum(until - origin[show], width - 1), side="right")
+            earlier = np.where(table["_known"].fill_null(False).to_numpy()[~show], column("_before", ~show, least), most)
+            totals = [stop - first, count_below(earlier, first, stop, since)]
+            for name in names[2:]:
+                running = np.concatenate(([0], np.cumsum(column(name, ~show))))
+                totals.append(running[stop] - running[first])
+            spans = table.select(["rid", "start_time", "close_time"]).filter(pa.array(show))
+            for name, total in zip(names, totals):
+                spans = spans.append_column(name, pa.array(total, pa.int64()))
+            yield from spans.to_batches()
+
+    schema = "rid long, start_time timestamp_ntz, close_time timestamp_ntz, " + ", ".join(f"{n} long" for n in names)
+    parts = both.repartition("rid", "_b").sortWithinPartitions("rid", "_b", "_at").mapInArrow(summed, schema)
+    return parts.groupBy("rid", "start_time", "close_time").agg(*(F.sum(F.col(n).cast("decimal(28,0)")).alias(n) for n in names))
+
+
 def flag_shows_with_game(shows: DataFrame, games: DataFrame, bucket_hours: int = 1) -> DataFrame:
     """Each show row with ``has_game``: true when some round of its room lies inside it.
 

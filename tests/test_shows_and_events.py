@@ -4,10 +4,12 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from showstats import schemas
 from showstats.operators.asof import credited
 from showstats.operators.concurrency import daily_peaks
+from showstats.operators.intervals import totals_inside
 
 T = dt.datetime
 BASE = T(2024, 1, 1)
@@ -45,6 +47,21 @@ def test_credit_matches_brute_force(spark, seed):
         assert sorted(got, key=repr) == sorted((g + best(g) for g in gifts), key=repr)
 
 
+def test_totals_match_brute_force_without_pairs(spark):
+    shows, gifts = made_up(3)
+    gifts = [(g[0], random.Random(i % 31).choice(["a", "b", "c", None]), g[2], "vcy", None) for i, g in enumerate(gifts)]
+    held = {s[:3] for s in shows if None not in s[:3]}
+    want = {}
+    for s in held:
+        inside = [g for g in gifts if g[0] and g[2] == s[0] and s[1] <= g[0] <= s[2]]
+        if inside:
+            want[s] = (len(inside), len({g[1] for g in inside} - {None}), 3 * len(inside))
+    frames = spark.createDataFrame(list(held), "rid long, start_time timestamp_ntz, close_time timestamp_ntz"), spark.createDataFrame(gifts, schemas.INCOME_LOG)
+    for hours in (1, 24):
+        found = totals_inside(*frames, "compere_id", "send_time", "uuid", {"three": F.lit(3)}, bucket_hours=hours).collect()
+        assert {tuple(r)[:3]: tuple(map(int, tuple(r)[3:])) for r in found if r.events} == want
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_peaks_match_brute_force(spark, seed):
     shows, _ = made_up(seed)
