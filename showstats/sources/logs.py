@@ -57,11 +57,9 @@ def read_log_lines(spark: SparkSession, paths: list[str], live_name: str = LOG_B
     file = Window.partitionBy("path")
     unfinished = F.col("path").endswith(f"/{live_name}") & (F.sum("bytes").over(file) > F.col("held"))
     splits = splits.select("path", "block", "first_seq", "before", F.when(unfinished, F.sum("n").over(file)).alias("cut"))
-    # One row per file split (files plus total bytes over the split size).
-    # Adaptive execution measures it after its small aggregate and broadcasts
-    # it when it is under the broadcast threshold, which keeps the lines from
-    # shuffling; beyond that it falls back to a shuffled join.
-    lines = raw.join(splits, ["path", "block"])
+    # One row per file split (files plus total bytes over the split size), so
+    # it is broadcast, which keeps the lines from shuffling.
+    lines = raw.join(F.broadcast(splits), ["path", "block"])
     parts = F.split(F.col("path"), "/")
     numbered = lines.select(
         F.element_at(parts, -2).alias("host"),
