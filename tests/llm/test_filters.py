@@ -1,5 +1,6 @@
 """URL filter, quality rules, classifiers and toxicity on small tables made up for the test."""
 
+import os
 import re
 from collections import Counter
 
@@ -160,3 +161,24 @@ def test_folds_follow_the_id_as_text(spark):
 
     rows = spark.range(50).withColumnRenamed("id", "doc_id").select("doc_id", labelled.fold("doc_id", 7).alias("f")).collect()
     assert all(r.f == zlib.crc32(str(r.doc_id).encode()) % 7 for r in rows)
+
+
+def kept_files(spark):
+    """Parquet files in the shared checkpoint folder."""
+    folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file://")
+    return {os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")}
+
+
+def test_labels_meet_texts_without_being_sent_whole_to_every_task(marked, capsys):
+    labelled.training_rows(*marked, "quality").explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
+def test_quality_classifier_keeps_only_texts_that_give_weights(spark, marked):
+    documents, labels = marked
+    before = kept_files(spark)
+    quality_classifier.fit(documents, labels)
+    found = spark.read.parquet(*(kept_files(spark) - before))
+    assert found.count() > 300
+    assert found.where((labelled.part("doc_id", 4) == 3) | (labelled.fold("doc_id", 4) == 2)).isEmpty()
