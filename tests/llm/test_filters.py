@@ -182,3 +182,9 @@ def test_quality_classifier_keeps_only_texts_that_give_weights(spark, marked):
     found = spark.read.parquet(*(kept_files(spark) - before))
     assert found.count() > 300
     assert found.where((labelled.part("doc_id", 4) == 3) | (labelled.fold("doc_id", 4) == 2)).isEmpty()
+
+
+def test_quality_rules_keep_no_copy_of_the_texts(spark, marked):
+    before = kept_files(spark)
+    quality_rules.fit(*marked)
+    assert kept_files(spark) == before
