@@ -78,6 +78,22 @@ def test_packing_round_trip(spark):
     assert packing.pack(documents.limit(0), file).count() == 0
 
 
+def test_words_are_put_together_from_remembered_pieces():
+    """Every sign that plain words may hold, and made-up words with what the tokenizer treats apart."""
+    tokenizers = pytest.importorskip("tokenizers")
+    file = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+    if not os.path.exists(file):
+        pytest.skip("no tokenizer file")
+    tokens, tokenizer = packing.WordTokens(file), tokenizers.Tokenizer.from_file(file)
+    made_up = [f"{chr(i)}a{chr(i)}b,{chr(i)}" for i in range(33, 0x250)]
+    made_up += ["<|endoftext|>a", "<|ENDOFTEXT|>", "DON'T", "'s's", "1'2", "\x00a\x1f", "H\u0331", "a" * 70 + "!", "東京,", "\u200bb"]
+    ids = [np.array(tokenizer.encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes() for w in made_up]
+    assert tokens.encode([w.encode() for w in made_up]) == ids
+    before = tokens.piece.cache_info().misses
+    tokens.encode([b"mitulo mitulo, mitulo. (mitulo) Mitulo"])
+    assert tokens.piece.cache_info().misses - before <= 5
+
+
 @pytest.mark.parametrize("frequent_words", [1 << 18, 20])
 def test_class_model_base_score_and_gain(spark, frequent_words):
     names, verbs = [f"n{i}" for i in range(30)], [f"v{i}" for i in range(30)]
