@@ -188,3 +188,10 @@ def test_quality_rules_keep_no_copy_of_the_texts(spark, marked):
     before = kept_files(spark)
     quality_rules.fit(*marked)
     assert kept_files(spark) == before
+
+
+def test_toxicity_gets_its_labels_by_id_without_sending_them_whole(marked, monkeypatch, capsys):
+    monkeypatch.setattr(toxicity, "stored", lambda spark, rows, name: rows.explain() or rows)
+    toxicity.fit(*marked)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
