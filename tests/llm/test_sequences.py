@@ -94,6 +94,24 @@ def test_words_are_put_together_from_remembered_pieces():
     assert tokens.piece.cache_info().misses - before <= 5
 
 
+def test_many_words_are_encoded_once(monkeypatch):
+    tokenizers = pytest.importorskip("tokenizers")
+    file = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+    if not os.path.exists(file):
+        pytest.skip("no tokenizer file")
+    tokens, tokenizer = packing.WordTokens(file), tokenizers.Tokenizer.from_file(file)
+    learned, learn = [], tokens.learn
+    monkeypatch.setattr(tokens, "learn", lambda words: learned.append(len(words)) or learn(words))
+    texts = [" ".join(map(str, range(i, i + 50_000))).encode() for i in range(0, 250_000, 50_000)]
+    for text in texts * 2:
+        tokens.encode([text])
+    assert sum(learned) == 250_000
+    monkeypatch.setattr(packing, "MEMORY", 200)  # words are forgotten and learned again
+    for text in ["one two  three", "", " two\tfour\x0bfive\n", "one\u00a0six two", "東京 four"] * 3:
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        assert tokens.encode([text.encode(), b"", text.encode()]) == [ids, b"", ids]
+
+
 @pytest.mark.parametrize("frequent_words", [1 << 18, 20])
 def test_class_model_base_score_and_gain(spark, frequent_words):
     names, verbs = [f"n{i}" for i in range(30)], [f"v{i}" for i in range(30)]
