@@ -62,6 +62,22 @@ def test_small_tables(spark, rows):
     check(spark, rows)
 
 
+@pytest.mark.parametrize("length", [300, 450])
+def test_index_takes_only_windows_that_can_match(length):
+    rng = np.random.default_rng(5)
+    size, passage = 400, rng.integers(0, 256, length)
+    data = np.concatenate([np.concatenate((rng.integers(0, 256, 700), passage, rng.integers(0, 256, 600))) for _ in range(5)]).astype(np.uint8)
+    found = module.stretches(data, np.arange(6) * (1300 + length), size)
+    start, n = found["start"], found["n"]
+    held = np.concatenate([data[a : a + k - 1 + size] for a, k in zip(start, n)])
+    offsets = np.concatenate(([0], np.cumsum(n - 1 + size)))
+    row, first, end = module.matchable(found["key"], found["lead"], n, held, offsets, size)
+    taken = {int(start[r]) + k for r, a, b in zip(row, first, end) for k in range(a, b)}
+    repeated = {i * (1300 + length) + 700 + k for i in range(5) for k in range(length - size + 1)}
+    assert repeated <= taken
+    assert len(taken) <= len(repeated) + (10 * module.PART if repeated else 0)
+
+
 def test_index_matches_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(60):
